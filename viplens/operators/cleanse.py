@@ -55,7 +55,8 @@ def well_formed(fields_n: Column) -> Column:
     return fields_n == FIELD_COUNT
 
 
-def _reason(fields: Column, n: Column) -> Column:
+def reject_reason(fields: Column, n: Column) -> Column:
+    """First failing rule for a split payload, or null when the record is accepted."""
     phone_len = F.length(field(fields, "phone"))
     bad_number = F.lit(False)
     for i, _, t in _NUMERIC:
@@ -79,7 +80,7 @@ def parse_records(records: DataFrame, tz: str = "UTC", carry=("timestamp",)) ->
     """
     split = split_payload(records)
     fields, n = F.col("_fields"), F.col("_n")
-    reason = _reason(fields, n)
+    reason = reject_reason(fields, n)
     split = split.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     cols = [F.col(c) for c in POSITION] + [F.col(c) for c in carry]
@@ -127,3 +128,22 @@ def cleansed_line(frame: DataFrame, raw_value: str = "value") -> Column:
             raw = repair_user_name(raw)
         parts.append(raw)
     return F.concat_ws("\t", *parts)
+
+
+def write_cleansed(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write accepted records and the quarantine in one pass over the log.
+
+    The output is one Parquet table partitioned by `outcome`: `accepted`
+    holds the cleansed records, `rejected` holds positions and reasons only
+    (payload columns of rejected rows are null). Readers take either folder.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    parsed.withColumn("outcome", outcome).write.mode(mode).partitionBy("outcome").parquet(path)
+
+
+def read_cleansed(spark, path: str):
+    """(records, quarantine) written by `write_cleansed`."""
+    both = spark.read.parquet(path)
+    records = both.where(F.col("outcome") == "accepted").drop("outcome", "reason")
+    quarantine = both.where(F.col("outcome") == "rejected").select(*POSITION, "reason")
+    return records, quarantine
