@@ -45,8 +45,14 @@ RECORD_COLUMNS = (
 
 
 def split_payload(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add `_fields` (payload split on tabs) and `_n` (field count, -1 when null)."""
-    return records.withColumn("_fields", payload_fields(F.col(value))).withColumn(
+    """Add `_fields` (payload split on tabs) and `_n` (field count, -1 when null).
+
+    The split runs once per row: it is produced by a one-element explode, a
+    generator that Catalyst does not inline into each later field access or
+    pushed-down filter (an aliased column would be re-split per use).
+    """
+    once = F.explode(F.array(payload_fields(F.col(value))))
+    return records.select("*", once.alias("_fields")).withColumn(
         "_n", F.coalesce(F.size("_fields"), F.lit(-1))
     )
 
@@ -80,8 +86,10 @@ def parse_records(records: DataFrame, tz: str = "UTC", carry=("timestamp",)) ->
     """
     split = split_payload(records)
     fields, n = F.col("_fields"), F.col("_n")
-    reason = reject_reason(fields, n)
-    split = split.withColumn("reason", reason)
+    # The reason is materialised by a generator, like the split, so the
+    # filter and the 17 guarded columns read it instead of re-deriving it.
+    once = F.explode(F.array(reject_reason(fields, n)))
+    split = split.select("*", once.alias("reason"))
     ok = F.col("reason").isNull()
     cols = [F.col(c) for c in POSITION] + [F.col(c) for c in carry]
     for i, (name, t) in enumerate(PAYLOAD_FIELDS):
