@@ -24,15 +24,15 @@ def vip_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vip_user")
 
 
-def raw_purchases(log: DataFrame, tz: str = "UTC") -> DataFrame:
+def raw_purchase_rows(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Purchases as the flagship job counts them, straight from raw lines.
 
     Kept: exactly 17 fields, field 15 exactly 'completeOrder' and a valid
     event time; nothing else is checked, so a bad phone or level still
-    counts. One row per position: topic, partition, offset, timestamp, ip,
-    event_time, dt.
+    counts. Columns: topic, partition, offset, timestamp, ip, event_time, dt.
+    Rows are not deduplicated by position (streams do that upstream).
     """
-    split = split_payload(action_records(log).select(*POSITION, "timestamp", "value"))
+    split = split_payload(records.select(*POSITION, "timestamp", "value"))
     fields = F.col("_fields")
     event_time = valid_event_time(field(fields, "event_time"))
     kept = split.where(
@@ -45,7 +45,12 @@ def raw_purchases(log: DataFrame, tz: str = "UTC") -> DataFrame:
         field(fields, "ip").alias("ip"),
         event_time.alias("event_time"),
     )
-    return one_per_position(kept).withColumn("dt", epoch_day(F.col("event_time"), tz))
+    return kept.withColumn("dt", epoch_day(F.col("event_time"), tz))
+
+
+def raw_purchases(log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Flagship purchases of the action topic, one row per position."""
+    return one_per_position(raw_purchase_rows(action_records(log), tz))
 
 
 def accepted_records(
