@@ -155,7 +155,7 @@ def merge_daily_counts(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
         F.date_format("dt", "yyyy-MM-dd").alias("dt"),
     )
     kept = stored.select("province", "cnt", "dt").join(new_rows, ["province", "dt"], "left_anti")
-    return kept.unionByName(new_rows)
+    return kept.unionByName(new_rows).select("province", "cnt", "dt")
 
 
 def upsert_daily_counts(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:

@@ -33,7 +33,7 @@ def next_positions(read: DataFrame, topic: str = ACTION_TOPIC) -> DataFrame:
 def merge_positions(stored: DataFrame, new_positions: DataFrame) -> DataFrame:
     """Stored positions with the new ones replacing the same (topic, part_id)."""
     kept = stored.join(new_positions, ["topic", "part_id"], "left_anti")
-    return kept.unionByName(new_positions)
+    return kept.unionByName(new_positions).select("topic", "part_id", "offset")
 
 
 def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
