@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from viplens.operators.geo import OverlappingRangesError, validate_ranges, with_region
+from viplens.operators.geo import OverlappingRangesError, checked_range_blocks, validate_ranges, with_region
 from viplens.schemas import IP_RANGES_SCHEMA
 
 
@@ -36,6 +36,8 @@ def test_overlapping_ranges_refused_and_reported(spark):
     )
     frame = spark.createDataFrame([("0.0.0.1",)], "ip string")
     with pytest.raises(OverlappingRangesError):
+        checked_range_blocks(ranges)
+    with pytest.raises(Exception, match="overlapping ranges"):
         with_region(frame, ranges).collect()
     got = sorted(tuple(r) for r in validate_ranges(ranges).collect())
     assert got == sorted([

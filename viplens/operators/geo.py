@@ -116,10 +116,10 @@ def validate_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def checked_range_blocks(ranges: DataFrame) -> tuple:
-    """Exploded ranges plus their row count, refusing overlapping ranges.
+    """Exploded ranges plus their row count, refusing overlapping ranges (eager).
 
-    One small job over the dimension measures both, so the broadcast
-    decision rests on a counted size rather than a file-size estimate.
+    Used where a caller wants the refusal before building a plan; the
+    lookup itself checks lazily inside its own job (see `with_region`).
     """
     blocks = range_blocks(ranges)
     stats = _flag_overlaps(blocks).agg(
@@ -133,6 +133,22 @@ def checked_range_blocks(ranges: DataFrame) -> tuple:
     return blocks, stats["rows"]
 
 
+OVERLAP_MESSAGE = "ip_ranges holds overlapping ranges; run validate_ranges"
+
+
+def guarded_range_blocks(ranges: DataFrame) -> DataFrame:
+    """Exploded ranges whose region fails the query if any range overlaps another.
+
+    The check is part of the lookup's own plan (the small build side of the
+    join), so no separate job runs and the data checked is the data joined.
+    """
+    flagged = _flag_overlaps(range_blocks(ranges))
+    region = F.when(F.col("overlaps"), F.raise_error(F.lit(OVERLAP_MESSAGE))).otherwise(
+        F.col("region")
+    )
+    return flagged.select("block", "ip_start", "ip_end", region.alias("region"))
+
+
 def with_region(
     frame: DataFrame,
     ranges: DataFrame,
@@ -144,11 +160,14 @@ def with_region(
     """Left range join adding `out`: the region whose range holds the address.
 
     Malformed or unmatched addresses get `default` (None leaves them null).
-    Row count is preserved: ranges are checked to be disjoint first.
+    Row count is preserved: the query fails if two ranges overlap.
     """
     ip = F.col("ip") if ip is None else ip
-    blocks, rows = checked_range_blocks(ranges)
-    right = blocks.select(
+    # Disjoint ranges explode to at most (ranges + 65,536) block rows, since
+    # neighbouring ranges share at most one /16 block; overlapping ones fail
+    # the query. The range count is a Parquet metadata read.
+    rows = ranges.count() + 2**BLOCK_BITS
+    right = guarded_range_blocks(ranges).select(
         F.col("block").alias("_g_block"),
         F.col("ip_start").alias("_g_start"),
         F.col("ip_end").alias("_g_end"),
