@@ -13,7 +13,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viplens.operators.members import non_members
@@ -75,11 +76,18 @@ def fit_propensity(examples: DataFrame):
 
 
 def purchase_propensity_scores(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Per non-member uid: the latest day with an order-page visit, its features and score."""
-    examples = user_days(spark, tables_dir, tz)
+    """Per non-member uid: the latest day with an order-page visit, its features and score.
+
+    The per-user-day examples stay persisted for the returned frame's use;
+    callers done with the scores may `spark.catalog.clearCache()`.
+    """
+    # The examples feed the split, the fit, the check and the scoring; keep
+    # them (one row per user and active day, spilling to disk if needed)
+    # instead of re-deriving them from the log four times.
+    examples = user_days(spark, tables_dir, tz).persist(StorageLevel.MEMORY_AND_DISK)
     model, _ = fit_propensity(examples)
-    w = Window.partitionBy("uid").orderBy(F.col("dt").desc())
-    latest = examples.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    latest_day = examples.groupBy("uid").agg(F.max("dt").alias("dt"))
+    latest = examples.join(latest_day, ["uid", "dt"])
     latest = non_members(latest, vip_users(spark, tables_dir)).fillna(0, subset=FEATURES)
     scored = model.transform(latest)
     return scored.select(
