@@ -111,23 +111,17 @@ def daily_potential_vip_users(spark: SparkSession, tables_dir: str, tz: str = "U
 def potential_vip_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alerted user: first alert window and first purchase at or after it (or null).
 
-    Purchases are reduced per uid to their event times before meeting the
-    alerted users, and the earliest qualifying time is a grouped minimum, so
-    no pairs of alerts and purchases are formed.
+    One left join of the per-user first window with the user's purchase
+    times, then a conditional minimum per user: the alert plan runs once and
+    no alert-by-purchase pairs are formed beyond each user's own purchases.
     """
     first = potential_vips(spark, tables_dir).groupBy("uid").agg(
         F.min("window_start").alias("first_window_start")
     )
     purchases = completed_orders(spark, tables_dir).select("uid", "event_time")
-    joined = first.join(purchases, "uid", "left").where(
-        F.col("event_time").isNull() | (F.col("event_time") >= F.col("first_window_start"))
-    )
-    later = joined.groupBy("uid", "first_window_start").agg(
-        F.min("event_time").alias("purchase_time")
-    )
-    return first.join(later, ["uid", "first_window_start"], "left").select(
-        "uid", "first_window_start", "purchase_time"
-    )
+    joined = first.join(purchases, "uid", "left")
+    later = F.when(F.col("event_time") >= F.col("first_window_start"), F.col("event_time"))
+    return joined.groupBy("uid", "first_window_start").agg(F.min(later).alias("purchase_time"))
 
 
 def top_order_page_visitors(
