@@ -51,3 +51,26 @@ def kafka_records(frame):
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def stored_positions(spark, tables_dir: str, topic: str) -> dict:
+    """partition -> next offset from the stored positions table (a few rows per partition)."""
+    from pyspark.sql import functions as F
+
+    from viplens.sources.tables import read_table
+
+    rows = (
+        read_table(spark, tables_dir, "topic_offset")
+        .where(F.col("topic") == topic)
+        .select("part_id", "offset")
+        .distinct()
+        .collect()
+    )
+    return {r["part_id"]: r["offset"] for r in rows}
+
+
+def kafka_resume_options(spark, tables_dir: str, bootstrap_servers: str, topic: str, partitions) -> dict:
+    """Options reading `partitions` of `topic` from the stored positions, else the earliest."""
+    return kafka_assign_options(
+        bootstrap_servers, topic, stored_positions(spark, tables_dir, topic), partitions
+    )
