@@ -375,7 +375,7 @@ def stream_potential_vips_arrival(
     spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None,
     threshold: int = THRESHOLD,
 ) -> DataFrame:
-    """Order-page alerts on processing-time windows, as a live DStream job runs them.
+    """Order-page alerts on processing-time windows, as a micro-batch job timed by its clock sees them.
 
     Each visit is timed by when its micro-batch runs, so a backlog that
     lands in one batch counts as simultaneous visits.
