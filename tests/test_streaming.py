@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tests.duck import canonical, spark_rows
-from viplens.plans import alerts, cleansing, daily, topic
+from viplens.plans import alerts, cleansing, daily, insights, topic
 from viplens.sinks.changelog import KeyedChangelog
 from viplens.sources.log import read_log_stream
 from viplens.streaming import jobs
@@ -95,3 +95,17 @@ def test_changelog_replay_is_idempotent(spark, tmp_path):
     table.write_batch(b0, 0)  # replay of an old batch changes nothing newer
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 4)]
     assert table.history(spark).count() == 3
+
+
+def test_stream_distinct_estimates_within_bounds_across_restart(spark, split_log):
+    tables, parts, root = split_log
+    landed = os.path.join(root, "approx", "landed")
+    work = os.path.join(root, "approx", "work")
+    _land(parts, landed, 1)
+    jobs.stream_approx_daily_active_users(spark, tables, workdir=work, source=_source(spark, landed))
+    _land(parts, landed, 3)
+    final = jobs.stream_approx_daily_active_users(spark, tables, workdir=work, source=_source(spark, landed))
+    est = {(r["dt"], r["region"]): r["users_est"] for r in final.collect()}
+    exact = {(r["dt"], r["region"]): r["users"] for r in insights.daily_active_users(spark, tables).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - v) <= (10 if v < 200 else 0.05 * v) for k, v in exact.items())

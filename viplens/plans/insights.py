@@ -3,7 +3,7 @@
 Distinct-user counts are two-level aggregations: rows are first reduced to
 one per (day, region, uid) with map-side combining, so a crawler uid that
 holds a tenth of the log never reaches a single task whole. The approximate
-forms use HyperLogLog++ and Greenwald-Khanna sketches, whose partial states
+forms use HyperLogLog and Greenwald-Khanna sketches, whose partial states
 merge across partitions and micro-batches in fixed memory.
 """
 
@@ -15,9 +15,15 @@ from viplens.plans.cleansing import completed_orders, order_page_visits
 from viplens.plans.common import accepted_records, regional
 from viplens.schemas import ORDER_PAGE, PURCHASE
 
-# Relative standard deviation asked of the distinct-count sketch; 1% keeps
-# every estimate well within a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-count sketch: 2^14 registers
+# give about 0.8% relative standard error, well within a 5% error bound, and
+# the sketch stays small (sparse) for groups with few users.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(column: str):
+    """Estimated distinct count from a mergeable HLL sketch (DataSketches)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K)).cast("double")
 # Accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 # Share of a day's order-page visits above which a user is a heavy hitter.
@@ -66,7 +72,7 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, tz: str = "U
     """Estimated distinct uids per (dt, region) from a HyperLogLog++ sketch."""
     records = _regional_records(spark, tables_dir, tz)
     return records.groupBy("dt", "region").agg(
-        F.approx_count_distinct("uid", DISTINCT_RSD).cast("double").alias("users_est")
+        approx_distinct("uid").alias("users_est")
     )
 
 
@@ -74,7 +80,7 @@ def approx_daily_new_vip_users(spark: SparkSession, tables_dir: str, tz: str = "
     """Estimated distinct purchasing uids per (dt, region)."""
     orders = regional(spark, tables_dir, completed_orders(spark, tables_dir, tz))
     return orders.groupBy("dt", "region").agg(
-        F.approx_count_distinct("uid", DISTINCT_RSD).cast("double").alias("buyers_est")
+        approx_distinct("uid").alias("buyers_est")
     )
 
 

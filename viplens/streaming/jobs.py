@@ -38,7 +38,7 @@ from viplens.operators.members import non_members
 from viplens.operators.windows import sliding_counts
 from viplens.plans.alerts import SLIDE_S, THRESHOLD, WINDOW_S
 from viplens.plans.common import raw_purchase_rows
-from viplens.plans.insights import DISTINCT_RSD
+from viplens.plans.insights import approx_distinct
 from viplens.schemas import ORDER_PAGE, POSITION, PURCHASE
 from viplens.session import checkpoint_root
 from viplens.sinks.changelog import KeyedChangelog
@@ -409,9 +409,7 @@ def stream_approx_daily_active_users(
     folder = job_folder(spark, "approx_daily_active_users", workdir)
     log = log_stream(spark, tables_dir, source)
     located = with_region(_accepted(log, tz).select("uid", "ip", "dt"), _ranges(spark, tables_dir))
-    est = located.groupBy("dt", "region").agg(
-        F.approx_count_distinct("uid", DISTINCT_RSD).cast("double").alias("users_est")
-    )
+    est = located.groupBy("dt", "region").agg(approx_distinct("uid").alias("users_est"))
     run_all(
         [start_keyed_totals(est, folder, "users", ["dt", "region"], APPROX_SCHEMA, trigger or _AVAILABLE_NOW)]
     )
