@@ -109,3 +109,14 @@ def test_stream_distinct_estimates_within_bounds_across_restart(spark, split_log
     exact = {(r["dt"], r["region"]): r["users"] for r in insights.daily_active_users(spark, tables).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - v) <= (10 if v < 200 else 0.05 * v) for k, v in exact.items())
+
+
+def test_stream_starts_from_stored_positions(spark, tmp_path):
+    from tests.conftest import line, log_row, write_tables
+
+    rows = [log_row(line(), o, partition=0) for o in range(5)] + [log_row(line(), o, partition=1) for o in range(2)]
+    tables = write_tables(spark, tmp_path / "t", action_log=rows, topic_offset=[("user_action_log", 0, 3)])
+    whole = jobs.stream_daily_new_vips(spark, tables, workdir=str(tmp_path / "w1"))
+    resumed = jobs.stream_daily_new_vips(spark, tables, workdir=str(tmp_path / "w2"), stored_positions=True)
+    assert whole.agg(F.sum("cnt")).first()[0] == 7
+    assert resumed.agg(F.sum("cnt")).first()[0] == 4

@@ -41,28 +41,37 @@ def scan_topic(spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC)
     return rows.dropDuplicates(["partition", "offset"])
 
 
-def resume_from_progress(
-    spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC
-) -> DataFrame:
+def from_stored_positions(records: DataFrame, stored: DataFrame, topic: str = ACTION_TOPIC) -> DataFrame:
     """Records of `topic` at or after each partition's stored next offset.
 
-    A partition with no stored row is read whole; a position below the
-    first offset reads it whole and one at its end reads nothing. The stored
-    positions are a few rows per partition, joined by partition id; the
-    optimizer broadcasts them by their measured size.
+    `stored` has the positions table's columns (topic, part_id, offset). A
+    partition with no stored row is read whole; a position below the first
+    offset reads it whole and one at its end reads nothing. The positions
+    are a few rows per partition; the join works on tables and, as a
+    stream-static join, on live streams.
     """
-    log = read_table(spark, tables_dir, "action_log")
-    stored = (
-        read_table(spark, tables_dir, "topic_offset")
-        .where(F.col("topic") == F.lit(topic))
-        .select(F.col("part_id").alias("partition"), F.col("offset").alias("start_offset"))
+    starts = (
+        stored.where(F.col("topic") == F.lit(topic))
+        .select(F.col("part_id").alias("partition"), F.col("offset").alias("_start_offset"))
         .dropDuplicates(["partition"])
     )
-    rows = action_records(log, topic).select("partition", "offset", "timestamp", "key", "value")
-    kept = rows.join(stored, "partition", "left").where(
-        F.col("offset") >= F.coalesce(F.col("start_offset"), F.lit(0).cast("long"))
+    joined = action_records(records, topic).join(starts, "partition", "left")
+    kept = joined.where(
+        F.col("offset") >= F.coalesce(F.col("_start_offset"), F.lit(0).cast("long"))
+    )
+    return kept.drop("_start_offset")
+
+
+def resume_from_progress(
+    spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC
+) -> DataFrame:
+    """Records of `topic` at or after each partition's stored next offset, one per position."""
+    log = read_table(spark, tables_dir, "action_log")
+    stored = read_table(spark, tables_dir, "topic_offset")
+    rows = from_stored_positions(log, stored, topic)
+    return rows.select("partition", "offset", "timestamp", "key", "value").dropDuplicates(
+        ["partition", "offset"]
     )
-    return kept.drop("start_offset").dropDuplicates(["partition", "offset"])
 
 
 def read_log_stream(

@@ -42,7 +42,7 @@ from viplens.plans.insights import approx_distinct
 from viplens.schemas import ORDER_PAGE, POSITION, PURCHASE
 from viplens.session import checkpoint_root
 from viplens.sinks.changelog import KeyedChangelog
-from viplens.sources.log import action_records, read_log_stream
+from viplens.sources.log import action_records, from_stored_positions, read_log_stream
 from viplens.sources.tables import read_table
 
 # Micro-batch interval of the live jobs.
@@ -99,7 +99,9 @@ def log_stream(spark: SparkSession, tables_dir: str, source: DataFrame = None) -
     """The given streaming source, or the tables folder's landed log as a file stream."""
     if source is not None:
         return source
-    return read_log_stream(spark, tables_dir, file_glob="action_log.parquet")
+    # A glob path (the one-letter class matches only this name) lets the file
+    # source take the table whether it is one Parquet file or a folder of them.
+    return read_log_stream(spark, f"{tables_dir.rstrip('/')}/[a]ction_log.parquet")
 
 
 def distinct_positions(records: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
@@ -212,13 +214,22 @@ def stream_cleanse_events(
 
 
 def stream_daily_new_vips(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None,
+    stored_positions: bool = False,
 ) -> DataFrame:
-    """Running purchase counts per (dt, region), no lateness limit, plus partition progress."""
+    """Running purchase counts per (dt, region), no lateness limit, plus partition progress.
+
+    With `stored_positions`, records before each partition's position in the
+    tables folder's `topic_offset` table are skipped (partitions without one
+    are read from the beginning), as when resuming a consumer.
+    """
     folder = job_folder(spark, "daily_new_vips", workdir)
     trigger = trigger or _AVAILABLE_NOW
     log = log_stream(spark, tables_dir, source)
-    topic = distinct_positions(action_records(log).select(*POSITION, "timestamp", "value"))
+    topic = action_records(log)
+    if stored_positions:
+        topic = from_stored_positions(topic, read_table(spark, tables_dir, "topic_offset"))
+    topic = distinct_positions(topic.select(*POSITION, "timestamp", "value"))
     counted = with_region(raw_purchase_rows(topic, tz), _ranges(spark, tables_dir))
     run_all(
         [
