@@ -10,11 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viplens.llm import decontaminate, line_dedup, mixing, secret_scan, shards, token_count
+from viplens.llm import decontaminate, line_dedup, mixing, near_duplicates, neighbours, quality
+from viplens.llm import secret_scan, shards, token_count, toxicity
 from viplens.sources.tables import read_table
 
 SHARDS = 40
 TOKEN_LIMIT = 4096
+TOXIC_SCORE = 0.7
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +87,32 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the labelled ones.
+
+    The rest, `held_out`, is left for measuring how good the scores are.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scores = toxicity.toxicity(read_table(spark, tables_dir, "documents"), labels)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of the trusted ones, and whether it is kept."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"), trusted)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicates.jaccard_groups(read_table(spark, tables_dir, "documents"))

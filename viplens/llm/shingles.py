@@ -31,6 +31,10 @@ BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
 
+# The same, but with 0 for every ASCII character that is no letter or digit.
+LETTER_CODES = BYTE_CODES.copy()
+LETTER_CODES[[b for b in range(128) if not chr(b).isalnum()]] = 0
+
 
 def text_bytes(texts: pa.Array) -> tuple:
     """The UTF-8 bytes of all texts, end to end, and where each begins; null is empty."""
@@ -40,35 +44,40 @@ def text_bytes(texts: pa.Array) -> tuple:
     return data, ends - ends[0]
 
 
-def word_hashes(texts: pa.Array):
-    """Yield the word hashes of each text in turn.
-
-    Words are runs of characters other than ASCII white space; A to Z count as
-    a to z.
-    """
+def pieces(texts: pa.Array):
+    """Yield runs of whole texts of about a megabyte: their bytes, and where each begins and ends."""
     data, ends = text_bytes(texts)
     first = 0
     while first < len(ends) - 1:
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + PIECE, "right")) - 1)
-        cuts = ends[first : last + 1] - ends[first]
-        codes = BYTE_CODES[data[ends[first] : ends[last]]]
-        if len(codes):
-            inside = codes != 0
-            begins = np.ones(len(codes) + 1, bool)
-            begins[1:-1] = ~inside[:-1]
-            begins[cuts] = True
-            start = np.flatnonzero(inside & begins[:-1])
-            end = np.flatnonzero(inside & np.append(~inside[1:], True) | inside & begins[1:]) + 1
-            up, down = _powers(max(PIECE, len(codes)))
-            sums = np.append(np.uint64(0), np.cumsum(codes * up[: len(codes)]))
-            words = scramble((sums[end] - sums[start]) * down[start])
-            at = np.searchsorted(start, cuts)
-        else:
-            words, at = np.zeros(0, np.uint64), np.zeros(len(cuts), int)
-        yield from (words[a:b] for a, b in zip(at[:-1], at[1:], strict=True))
+        yield data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last
 
 
+def word_hashes(texts: pa.Array, byte_codes: np.ndarray = BYTE_CODES, head: int | None = None):
+    """Yield the word hashes of each text in turn.
+
+    Words are runs of bytes whose code is not 0; by default all but ASCII white
+    space, with A to Z like a to z. With `head`, only so many bytes at the start
+    of a word count.
+    """
+    for data, cuts in pieces(texts):
+        codes = byte_codes[data]
+        if not len(codes):
+            yield from [np.zeros(0, np.uint64)] * (len(cuts) - 1)
+            continue
+        inside, cut = codes != 0, np.zeros(len(codes) + 1, bool)
+        cut[cuts] = True
+        start = np.flatnonzero(inside & (cut[:-1] | np.append(True, ~inside[:-1])))
+        end = np.flatnonzero(inside & (cut[1:] | np.append(~inside[1:], True))) + 1
+        if head:
+            end = np.minimum(end, start + head)
+        up, down = _powers(max(PIECE, len(codes)))
+        sums = np.append(np.uint64(0), np.cumsum(codes * up[: len(codes)]))
+        words = scramble((sums[end] - sums[start]) * down[start])
+        yield from np.split(words, np.searchsorted(start, cuts[1:-1]))
+
+
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of `width` words; a shorter text is one shingle."""
     width = min(width, len(words))
