@@ -99,12 +99,14 @@ def jaccard_groups(
     """
     kind = docs.schema[key].dataType.simpleString()
     spare = F.expr(f"n * {100 - percent} div 100")
+    # Rows are told apart by the shingles in a part of the hash range: enough of
+    # them to see that more than the spare share are a row's own.
+    probed = np.uint64(min(2.5 * (100 - percent) / 100, 1) * (2**64 - 2048))
 
     def sketch(batches):
         for batch in batches:
             sets = [shingle_set(words, width) for words in word_hashes(batch.column(1))]
-            # Shingles in a quarter of the hash range suffice to tell most rows apart.
-            some = [s[: np.searchsorted(s, np.uint64(1 << 62))] for s in sets]
+            some = [s[: np.searchsorted(s, probed)] for s in sets]
             columns = [
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
