@@ -101,20 +101,24 @@ def jaccard_groups(
     spare = F.expr(f"n * {100 - percent} div 100")
     # Rows are told apart by the shingles in a part of the hash range: enough of
     # them to see that more than the spare share are a row's own.
-    probed = np.uint64(min(2.5 * (100 - percent) / 100, 1) * (2**64 - 2048))
+    probed = np.uint64(min(2 * (100 - percent) / 100, 1) * (2**64 - 2048))
 
     def sketch(batches):
         for batch in batches:
             sets = [shingle_set(words, width) for words in word_hashes(batch.column(1))]
-            some = [s[: np.searchsorted(s, probed)] for s in sets]
-            columns = [
-                batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([s.sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
-                pa.array([np.bitwise_xor.reduce(scramble(s ^ MIX[2])).astype(np.int64) for s in sets], pa.int64()),
-                as_lists(some),
-            ]
-            yield pa.record_batch(columns, names=["key", "n", "code", "check", "some"])
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            checks = pa.array([np.bitwise_xor.reduce(scramble(s ^ MIX[2])).astype(np.int64) for s in sets], pa.int64())
+            yield pa.record_batch(
+                [batch.column(0), sizes, pa.array(map(code, sets), pa.int64()), checks],
+                names=["key", "n", "code", "check"],
+            )
+
+    def probe(batches):
+        for batch in batches:
+            sets = [shingle_set(words, width) for words in word_hashes(batch.column(0))]
+            some = as_lists([s[: np.searchsorted(s, probed)] for s in sets])
+            codes = np.repeat(np.array([*map(code, sets)], np.int64), some.value_lengths())
+            yield pa.record_batch([pa.array(codes), some.flatten()], names=["code", "shingle"])
 
     def full(batches):
         for batch in batches:
@@ -122,7 +126,7 @@ def jaccard_groups(
             yield pa.record_batch([*batch.columns[:2], sets], names=["row", "copies", "shingles"])
 
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = settled(in_batches(docs, sketch, f"key {kind}, n long, code long, check long, some array<long>"))
+    sets = settled(in_batches(docs, sketch, f"key {kind}, n long, code long, check long"))
     same = ["n", "code", "check"]
     rows = settled(
         sets.where("n > 0").groupBy(*same).agg(F.min("key").alias("row"), F.count(F.lit(1)).alias("copies"))
@@ -130,7 +134,7 @@ def jaccard_groups(
 
     # Rows with too many shingles of their own have no partner.
     own = (
-        sets.select("code", F.explode("some").alias("shingle"))
+        in_batches(docs.select("text"), probe, "code long, shingle long")
         .groupBy("shingle")
         .agg(F.min("code").alias("code"), F.max("code").alias("last"))
         .where("code = last")
@@ -191,7 +195,7 @@ def jaccard_groups(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return sets.drop("some").join(rows, same, "left").select(
+    return sets.join(rows, same, "left").select(
         F.col("key").alias(key),
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "key").alias("component_id"),
@@ -199,6 +203,11 @@ def jaccard_groups(
     )
 
 
+def code(shingles: np.ndarray) -> int:
+    """A code for a shingle set; equal sets have equal codes."""
+    return int(shingles.sum(dtype=np.uint64).astype(np.int64))
+
+
 def as_lists(arrays: list) -> pa.Array:
     """An Arrow array that has each NumPy array of 64-bit codes as a list."""
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
