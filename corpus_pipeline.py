@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viplens.llm import decontaminate, mixing, near_duplicates, quality, shards
+from viplens.llm.frames import settled, small_side
 from viplens.session import checkpoint_root
 from viplens.sources.tables import read_table
 
 SHARDS = 40
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in `dropped`; a short list is broadcast."""
+    return docs.join(small_side(settled(dropped.select("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that do not read like the trusted ones of their language."""
     trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
-    rejected = quality.judge_quality(docs, trusted).where("not keep").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, quality.judge_quality(docs, trusted).where("not keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,15 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Near copies share at least 80 % of their five-word shingles.
     """
     groups = near_duplicates.jaccard_groups(docs, width=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     found = decontaminate.benchmark_overlap(docs, read_table(spark, tables_dir, "benchmark"))
-    hit = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
