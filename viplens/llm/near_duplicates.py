@@ -62,8 +62,9 @@ def block_links(table: pa.Table, percent: int) -> pa.Table:
     order = np.argsort(column, kind="stable")
     order = order[seen[column[order]] > 1]
     row, column = row[order], (np.cumsum(seen > 1) - 1)[column[order]]
-    overlap, width = np.zeros((len(size), len(size)), np.float32), BLOCK_CELLS // len(size) + 1
-    for at in range(0, int((seen > 1).sum()), width):
+    columns = int((seen > 1).sum())
+    overlap, width = np.zeros((len(size), len(size)), np.float32), min(BLOCK_CELLS // len(size) + 1, columns)
+    for at in range(0, columns, width or 1):
         a, b = np.searchsorted(column, [at, at + width])
         part = np.zeros((len(size), width), np.float32)
         part[row[a:b], column[a:b] - at] = 1
