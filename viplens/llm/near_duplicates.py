@@ -71,8 +71,8 @@ def block_links(table: pa.Table, percent: int) -> pa.Table:
         overlap += part @ part.T
     linked = 100 * overlap >= percent * (size[:, None] + size - overlap)
     np.fill_diagonal(linked, False)
-    side = table["side"].to_numpy()
-    if side.any():
+    if table["i"][0] != table["j"][0]:
+        side = table["side"].to_numpy()
         linked &= side[:, None] != side
     root, left = np.arange(len(size)), np.ones(len(size), bool)
     for i in range(len(size)):
