@@ -1,5 +1,6 @@
 """Streaming jobs: final tables equal the batch jobs across micro-batches, restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql.types import DateType, StructType
 
 from tests.duck import canonical, spark_rows
 from viplens.plans import alerts, cleansing, daily, insights, topic
+from viplens.schemas import LOG_SCHEMA
 from viplens.sinks.changelog import KeyedChangelog
 from viplens.sources.log import read_log_stream
 from viplens.streaming import jobs
@@ -67,6 +69,76 @@ def test_stream_equals_batch_across_restart(spark, split_log, stream_job, batch_
     assert _rows(final, want.columns) == _rows(want)
 
 
+@pytest.fixture(scope="module")
+def by_partition(spark, split_log):
+    """The log in five files by topic partition and part of the offsets, latest arrivals first."""
+    tables, _, root = split_log
+    log = spark.read.parquet(f"{tables}/action_log.parquet")
+    piece = F.pmod(F.col("partition") * 7 + F.floor(F.col("offset") / 100), F.lit(5))
+    pieces = [log.where(piece == i) for i in range(5)]
+    pieces.sort(key=lambda p: p.agg(F.max("timestamp")).first()[0], reverse=True)
+    return tables, pieces, root
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        (jobs.stream_daily_new_vips, daily.daily_new_vips),
+        (jobs.stream_daily_region_activity, daily.daily_region_activity),
+        (jobs.stream_potential_vips, alerts.potential_vips),
+        (jobs.stream_cleanse_events, cleansing.cleanse_events),
+    ],
+)
+def test_nothing_is_lost_when_partitions_lag(spark, by_partition, stream_job, batch_job):
+    tables, pieces, root = by_partition
+    landed, work = (os.path.join(root, f"lag_{stream_job.__name__}", d) for d in ("landed", "work"))
+    for upto in (3, 5):
+        _land(pieces, landed, upto)
+        final = stream_job(spark, tables, workdir=work, source=_source(spark, landed))
+    want = batch_job(spark, tables)
+    assert _rows(final, want.columns) == _rows(want)
+
+
+def test_retained_counts_survive_a_far_future_purchase_and_evict_old_days(spark, tmp_path):
+    from tests.conftest import line, log_row, write_tables
+
+    day = dt.datetime(2019, 4, 7, 16, tzinfo=dt.timezone.utc)
+    at = lambda days: str(int(day.timestamp()) + days * 86400)
+    batches = [
+        [("253402214399", 0)],  # a purchase dated in the year 9999
+        [(at(0), 0), (at(0), 0)],
+        [(at(1), 1)],
+        [(at(10), 10)],
+        [(at(11), 11)],
+        [(at(0), 11)],  # days after its state was dropped
+    ]
+    tables = write_tables(spark, tmp_path / "t", action_log=[log_row(line(), 0)])
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for event_time, arrived in batch:
+            rows.append(log_row(line(event_time=event_time), offset, ts=day + dt.timedelta(days=arrived)))
+            offset += 1
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"landed/part{i}"))
+        final = jobs.stream_daily_new_vips_retained(
+            spark, tables, workdir=str(tmp_path / "w"), source=_source(spark, str(tmp_path / "landed"))
+        )
+    counts = {str(r["dt"]): r["cnt"] for r in final.collect()}
+    assert counts == {"9999-12-30": 1, "2019-04-07": 2, "2019-04-08": 1, "2019-04-17": 1, "2019-04-18": 1}
+
+
+def test_live_batch_dedup_counts_a_landed_copy_once(spark, tmp_path):
+    from tests.conftest import line, log_row, write_tables
+
+    row = log_row(line(), 0)
+    tables = write_tables(spark, tmp_path / "t", action_log=[row])
+    for i in range(2):
+        spark.createDataFrame([row], LOG_SCHEMA).write.parquet(str(tmp_path / f"landed/part{i}"))
+    source = _source(spark, str(tmp_path / "landed"))
+    final = jobs.stream_daily_new_vips_batch_dedup(spark, tables, source=source)
+    assert [r["cnt"] for r in final.collect()] == [1]
+
+
 def test_day_dedup_stream_counts_distinct_buyers(spark, split_log):
     tables, parts, root = split_log
     landed = os.path.join(root, "day_dedup", "landed")

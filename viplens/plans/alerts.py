@@ -129,14 +129,16 @@ def top_order_page_visitors(
 ) -> DataFrame:
     """Per event day, the `top` non-members by order-page visits (ties by uid).
 
-    Visits are counted per (dt, uid) first; the rank window then keeps the
+    Visits are counted per (dt, uid) before members are taken out, so a user
+    with very many visits is one row a day by then. The rank window keeps the
     first `top` per day, which Spark runs as a per-partition group limit
     before the shuffle, so each day moves at most `top` rows per partition.
     """
-    visits = non_vip_visitors(spark, tables_dir).withColumn(
+    visits = order_page_visits(spark, tables_dir).withColumn(
         "dt", epoch_day(F.col("event_time"), tz)
     )
     per_user = visits.groupBy("dt", "uid").agg(F.count(F.lit(1)).alias("visits"))
+    per_user = non_members(per_user, vip_users(spark, tables_dir))
     w = Window.partitionBy("dt").orderBy(F.col("visits").desc(), F.col("uid").asc())
     ranked = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("dt", F.col("rank").cast("int").alias("rank"), "uid", "visits")

@@ -57,7 +57,7 @@ PAYLOAD_FIELDS = [
 FIELD_COUNT = len(PAYLOAD_FIELDS)
 FIELD_INDEX = {name: i for i, (name, _) in enumerate(PAYLOAD_FIELDS)}
 
-# Largest accepted event time: 9999-12-31 23:59:59 UTC in epoch seconds.
+# Largest accepted event time: 9999-12-30 23:59:59 UTC in epoch seconds.
 MAX_EVENT_TIME = 253402214399
 
 IP_RANGES_SCHEMA = StructType(

@@ -9,8 +9,13 @@ positions (partitions without one start at the beginning).
 import json
 
 
-def kafka_subscribe_options(bootstrap_servers: str, topics, starting="earliest") -> dict:
-    """Subscribe to one or more topics (list or comma-separated text)."""
+def kafka_subscribe_options(
+    bootstrap_servers: str, topics, starting="earliest", fail_on_data_loss: bool = True
+) -> dict:
+    """Subscribe to one or more topics (list or comma-separated text).
+
+    A query fails if offsets it has not read have expired, unless told otherwise.
+    """
     if not isinstance(topics, str):
         topics = ",".join(topics)
     if not topics:
@@ -19,11 +24,13 @@ def kafka_subscribe_options(bootstrap_servers: str, topics, starting="earliest")
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topics,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
 
 
-def kafka_assign_options(bootstrap_servers: str, topic: str, positions: dict, partitions) -> dict:
+def kafka_assign_options(
+    bootstrap_servers: str, topic: str, positions: dict, partitions, fail_on_data_loss: bool = True
+) -> dict:
     """Read exactly `partitions` of `topic`, each from its stored next offset.
 
     `positions` maps partition -> next offset to read. A partition with no
@@ -35,7 +42,7 @@ def kafka_assign_options(bootstrap_servers: str, topic: str, positions: dict, pa
         "kafka.bootstrap.servers": bootstrap_servers,
         "assign": json.dumps({topic: parts}),
         "startingOffsets": json.dumps({topic: start}),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
 
 

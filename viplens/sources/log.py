@@ -38,7 +38,7 @@ def scan_topic(spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC)
     """All records of `topic` from its earliest offset, one per position, nulls kept."""
     log = read_table(spark, tables_dir, "action_log")
     rows = action_records(log, topic).select("partition", "offset", "timestamp", "key", "value")
-    return rows.dropDuplicates(["partition", "offset"])
+    return rows.distinct()
 
 
 def from_stored_positions(records: DataFrame, stored: DataFrame, topic: str = ACTION_TOPIC) -> DataFrame:
@@ -69,9 +69,7 @@ def resume_from_progress(
     log = read_table(spark, tables_dir, "action_log")
     stored = read_table(spark, tables_dir, "topic_offset")
     rows = from_stored_positions(log, stored, topic)
-    return rows.select("partition", "offset", "timestamp", "key", "value").dropDuplicates(
-        ["partition", "offset"]
-    )
+    return rows.select("partition", "offset", "timestamp", "key", "value").distinct()
 
 
 def read_log_stream(

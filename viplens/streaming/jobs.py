@@ -9,7 +9,9 @@ location resumes exactly where it stopped.
 Running totals use update mode: each micro-batch emits the absolute totals
 of the keys it touched, which a keyed changelog stores, so replays and
 restarts never double count. Records landed twice at the same position are
-dropped with a watermark on arrival time, which bounds that state.
+counted once, however far apart the copies land: positions of the records that
+a job uses stay in its state, which RocksDB keeps on disk. Nothing is dropped
+for lateness, except by the job whose purpose is a limited retention.
 
 The `stream_*` functions run a job over everything available (the
 `availableNow` trigger) and return its final table; `start_*` functions
@@ -29,9 +31,10 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
-from viplens.functions.time import day_start_seconds
+from viplens.functions.time import day_start_seconds, epoch_day
 from viplens.operators import cleanse
 from viplens.operators.geo import with_region
 from viplens.operators.members import non_members
@@ -47,9 +50,6 @@ from viplens.sources.tables import read_table
 
 # Micro-batch interval of the live jobs.
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
-# How far apart in arrival time two copies of one position may land and
-# still be recognised as copies; bounds the deduplication state.
-DEDUP_HORIZON = "1 hour"
 # State retention of the retained daily job: two days.
 RETENTION = "2 days"
 
@@ -104,9 +104,9 @@ def log_stream(spark: SparkSession, tables_dir: str, source: DataFrame = None) -
     return read_log_stream(spark, f"{tables_dir.rstrip('/')}/[a]ction_log.parquet")
 
 
-def distinct_positions(records: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop copies of a position that land within `horizon` of each other."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(POSITION)
+def distinct_positions(records: DataFrame) -> DataFrame:
+    """One record per position. Filter and project first: every position stays in the state."""
+    return records.dropDuplicates(POSITION)
 
 
 def start(frame: DataFrame, checkpoint: str, sink, trigger=None, mode: str = "update") -> StreamingQuery:
@@ -122,10 +122,13 @@ def start(frame: DataFrame, checkpoint: str, sink, trigger=None, mode: str = "up
 
 
 def run_all(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until all queries end; if one fails, stop the others and raise its error."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 _AVAILABLE_NOW = {"availableNow": True}
@@ -134,10 +137,9 @@ _AVAILABLE_NOW = {"availableNow": True}
 # ------------------------------------------------------------ query parts
 
 
-def cleansed_stream(records: DataFrame, tz: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Parsed records (accepted and rejected) of the action topic, one per position."""
-    topic = action_records(records).select(*POSITION, "timestamp", "value")
-    return cleanse.parse_records(distinct_positions(topic, horizon), tz)
+def parsed_stream(records: DataFrame, tz: str) -> DataFrame:
+    """Parsed records (accepted and rejected) of the action topic, copies included."""
+    return cleanse.parse_records(action_records(records).select(*POSITION, "timestamp", "value"), tz)
 
 
 def start_cleansing(records: DataFrame, folder: str, tz: str = "UTC", trigger=None) -> StreamingQuery:
@@ -146,7 +148,7 @@ def start_cleansing(records: DataFrame, folder: str, tz: str = "UTC", trigger=No
     Each micro-batch becomes partition `batch_id=<id>` of one table, split
     by `outcome`; one write per batch keeps both in the same commit.
     """
-    parsed = cleansed_stream(records, tz)
+    parsed = distinct_positions(parsed_stream(records, tz))
     path = f"{folder}/cleansed"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -193,8 +195,12 @@ def _count_by_day_region(frame: DataFrame) -> DataFrame:
     return frame.groupBy("dt", "region").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _accepted(records: DataFrame, tz: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    return cleanse.accepted(cleansed_stream(records, tz, horizon))
+def _accepted(records: DataFrame, tz: str, columns, event_key: str = None) -> DataFrame:
+    """Columns of the accepted records, of one kind of event if given, one per position."""
+    rows = cleanse.accepted(parsed_stream(records, tz))
+    if event_key:
+        rows = rows.where(F.col("event_key") == event_key)
+    return distinct_positions(rows.select(*POSITION, *columns))
 
 
 def _ranges(spark, tables_dir):
@@ -229,8 +235,8 @@ def stream_daily_new_vips(
     topic = action_records(log)
     if stored_positions:
         topic = from_stored_positions(topic, read_table(spark, tables_dir, "topic_offset"))
-    topic = distinct_positions(topic.select(*POSITION, "timestamp", "value"))
-    counted = with_region(raw_purchase_rows(topic, tz), _ranges(spark, tables_dir))
+    purchases = distinct_positions(raw_purchase_rows(topic, tz))
+    counted = with_region(purchases, _ranges(spark, tables_dir))
     run_all(
         [
             start_keyed_totals(
@@ -248,27 +254,27 @@ def stream_daily_new_vips_retained(
 ) -> DataFrame:
     """Running purchase counts that keep two days of state.
 
-    The watermark is on the instant that starts each event's day, and that
-    instant is part of the grouping key, so state for a day is dropped once
-    the watermark passes it; events of older days are then ignored.
+    The watermark is on the day of each event, but no later than the day on
+    which it arrived, so an event time in the far future cannot end the counting
+    of normal days. State is dropped once the watermark passes a day; purchases
+    of older days are then ignored. A day's purchases may be counted under
+    several such days; the final table adds them up.
     """
     folder = job_folder(spark, "daily_new_vips_retained", workdir)
     log = log_stream(spark, tables_dir, source)
+    event_day = F.timestamp_seconds(day_start_seconds(F.col("dt"), tz))
+    arrival_day = F.timestamp_seconds(day_start_seconds(epoch_day(F.unix_seconds("timestamp"), tz), tz))
     rows = raw_purchase_rows(action_records(log), tz).withColumn(
-        "day_start", F.timestamp_seconds(day_start_seconds(F.col("dt"), tz))
+        "kept_day", F.least(event_day, arrival_day)
     )
-    rows = rows.withWatermark("day_start", retention).dropDuplicates(POSITION + ["day_start"])
+    rows = rows.withWatermark("kept_day", retention).dropDuplicates(POSITION + ["kept_day"])
     counted = with_region(rows, _ranges(spark, tables_dir))
-    counts = counted.groupBy("day_start", "dt", "region").agg(F.count(F.lit(1)).alias("cnt"))
-    run_all(
-        [
-            start_keyed_totals(
-                counts.drop("day_start"), folder, "daily_counts", ["dt", "region"], DAILY_SCHEMA,
-                trigger or _AVAILABLE_NOW,
-            )
-        ]
-    )
-    return daily_counts_table(folder).current(spark)
+    counts = counted.groupBy("kept_day", "dt", "region").agg(F.count(F.lit(1)).alias("cnt"))
+    keys = ["kept_day", "dt", "region"]
+    schema = StructType([StructField("kept_day", TimestampType()), *DAILY_SCHEMA.fields])
+    run_all([start_keyed_totals(counts, folder, "daily_counts", keys, schema, trigger or _AVAILABLE_NOW)])
+    parts = KeyedChangelog(f"{folder}/daily_counts", keys, schema).current(spark)
+    return parts.groupBy("dt", "region").agg(F.sum("cnt").alias("cnt"))
 
 
 def stream_daily_region_activity(
@@ -278,7 +284,7 @@ def stream_daily_region_activity(
     folder = job_folder(spark, "daily_region_activity", workdir)
     trigger = trigger or _AVAILABLE_NOW
     log = log_stream(spark, tables_dir, source)
-    located = with_region(_accepted(log, tz).select("ip", "dt"), _ranges(spark, tables_dir))
+    located = with_region(_accepted(log, tz, ["ip", "dt"]), _ranges(spark, tables_dir))
     run_all(
         [
             start_keyed_totals(
@@ -302,8 +308,7 @@ def stream_daily_new_vips_batch_dedup(
     """
     folder = job_folder(spark, "daily_new_vips_batch_dedup", workdir)
     log = log_stream(spark, tables_dir, source)
-    topic = action_records(log).select(*POSITION, "timestamp", "value")
-    orders = cleanse.accepted(cleanse.parse_records(topic, tz)).where(F.col("event_key") == PURCHASE)
+    orders = _accepted(log, tz, ["uid", "ip", "dt"], PURCHASE)
     kept = (
         orders.withColumn("batch_ts", F.current_timestamp())
         .withWatermark("batch_ts", "0 seconds")
@@ -331,8 +336,7 @@ def stream_daily_new_vips_day_dedup(
     """
     folder = job_folder(spark, "daily_new_vips_day_dedup", workdir)
     log = log_stream(spark, tables_dir, source)
-    topic = action_records(log).select(*POSITION, "timestamp", "value")
-    orders = cleanse.accepted(cleanse.parse_records(topic, tz)).where(F.col("event_key") == PURCHASE)
+    orders = cleanse.accepted(parsed_stream(log, tz)).where(F.col("event_key") == PURCHASE)
     kept = orders.dropDuplicates(["uid", "dt"])
     counted = with_region(kept.select("ip", "dt"), _ranges(spark, tables_dir))
     run_all(
@@ -371,7 +375,7 @@ def stream_potential_vips(
     """
     folder = job_folder(spark, "potential_vips", workdir)
     log = log_stream(spark, tables_dir, source)
-    visits = _accepted(log, tz).where(F.col("event_key") == ORDER_PAGE)
+    visits = _accepted(log, tz, ["uid", "event_ts"], ORDER_PAGE)
     counts = sliding_counts(visits, ["uid"], F.col("event_ts"), WINDOW_S, SLIDE_S)
     table = KeyedChangelog(f"{folder}/alerts", ["uid", "window_start"], ALERT_SCHEMA)
     query = start(
@@ -393,7 +397,7 @@ def stream_potential_vips_arrival(
     """
     folder = job_folder(spark, "potential_vips_arrival", workdir)
     log = log_stream(spark, tables_dir, source)
-    visits = _accepted(log, tz).where(F.col("event_key") == ORDER_PAGE)
+    visits = _accepted(log, tz, ["uid"], ORDER_PAGE)
     counts = sliding_counts(visits, ["uid"], F.current_timestamp(), WINDOW_S, SLIDE_S)
     table = KeyedChangelog(f"{folder}/alerts", ["uid", "window_start"], ALERT_SCHEMA)
     query = start(
@@ -419,7 +423,7 @@ def stream_approx_daily_active_users(
     """Estimated distinct users per (dt, region); the sketch state lives in the state store."""
     folder = job_folder(spark, "approx_daily_active_users", workdir)
     log = log_stream(spark, tables_dir, source)
-    located = with_region(_accepted(log, tz).select("uid", "ip", "dt"), _ranges(spark, tables_dir))
+    located = with_region(_accepted(log, tz, ["uid", "ip", "dt"]), _ranges(spark, tables_dir))
     est = located.groupBy("dt", "region").agg(approx_distinct("uid").alias("users_est"))
     run_all(
         [start_keyed_totals(est, folder, "users", ["dt", "region"], APPROX_SCHEMA, trigger or _AVAILABLE_NOW)]
