@@ -37,15 +37,22 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def matrix(lists) -> np.ndarray:
+    """The rows of an Arrow column of lists of one length, as a matrix."""
+    values = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    return values.flatten().to_numpy().reshape(len(values), -1)
+
+
 def search_file(vectors: pa.Table, queries: pa.Table, wanted: int, pivots: int) -> pa.Table:
     """The best `wanted` vectors of one file for each query, reranked by inner product."""
-    grid = lambda column: np.array(column.to_pylist())
     found = {"query": [], "id": [], "score": []}
     if len(vectors) and len(queries):
-        ids, v, order = vectors["id"].to_numpy(), grid(vectors["v"]), grid(vectors["pivots"])
+        ids, v, order = vectors["id"].to_numpy(), matrix(vectors["v"]), matrix(vectors["pivots"])
         place = np.full((len(ids), pivots), ORDERED, np.int16)
         np.put_along_axis(place, order, np.arange(order.shape[1], dtype=np.int16), 1)
-        for query, q, near in zip(*(grid(queries[c]) for c in ("id", "v", "pivots")), strict=True):
+        for query, q, near in zip(
+            queries["id"].to_numpy(), matrix(queries["v"]), matrix(queries["pivots"]), strict=True
+        ):
             rows = np.arange(len(ids))
             if len(ids) > wanted * RERANKED:
                 footrule = np.abs(place[:, near] - np.arange(len(near), dtype=np.int16)).sum(1)
@@ -89,8 +96,8 @@ def nearest(
         lifted = np.sqrt(np.maximum(longest - (pivots**2).sum(1), 0)) if len(pivots) else pivots
 
         def described(batches):
-            for batch in batches:
-                v = np.array(batch.column(1).to_pylist())
+            for batch in (b for b in batches if b.num_rows):
+                v = matrix(batch.column(1))
                 near = v @ pivots.T
                 if lift:
                     near += np.sqrt(np.maximum(longest - (v**2).sum(1), 0))[:, None] * lifted
