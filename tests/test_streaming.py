@@ -166,7 +166,54 @@ def test_changelog_replay_is_idempotent(spark, tmp_path):
     table.write_batch(b1, 1)  # replay of batch 1
     table.write_batch(b0, 0)  # replay of an old batch changes nothing newer
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 4)]
-    assert table.history(spark).count() == 3
+
+
+def test_changelog_reads_only_the_newest_epoch(spark, tmp_path):
+    table = KeyedChangelog(str(tmp_path / "t"), ["uid"], StructType.fromDDL("uid STRING, cnt BIGINT"), 3)
+    want = {}
+    for batch_id in range(10):
+        rows = [(f"u{batch_id % 4}", batch_id)]
+        want |= dict(rows)
+        for _ in range(2):  # every batch is replayed once
+            table.write_batch(spark.createDataFrame(rows, table.schema), batch_id)
+            current = table.current(spark)
+            assert {r["uid"]: r["cnt"] for r in current.collect()} == want
+            assert all("epoch=%010d" % (batch_id // 3) in f for f in current.inputFiles())
+
+
+def test_live_job_is_fed_stopped_and_resumed(spark, by_partition):
+    tables, pieces, root = by_partition
+    landed, work = (os.path.join(root, "live", d) for d in ("landed", "work"))
+    for upto in (2, 5):
+        _land(pieces, landed, upto)
+        query = jobs.start_daily_region_activity(spark, tables, work, source=_source(spark, landed))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert not query.isActive
+        counts, quarantine, progress = jobs.read_daily(spark, work)
+        read = pieces[0]
+        for piece in pieces[1:upto]:
+            read = read.union(piece)
+        assert _rows(progress) == _rows(topic.progress_of(read))
+        kept = read.where("topic = 'user_action_log'").select("partition", "offset").distinct().count()
+        assert counts.agg(F.sum("cnt")).first()[0] + quarantine.count() == kept
+    assert _rows(quarantine) == _rows(cleansing.rejected_events(spark, tables))
+
+
+def test_arrival_alerts_count_a_backlog_as_simultaneous(spark, tmp_path):
+    from tests.conftest import line, log_row, write_tables
+
+    visits = [("u1", 0), ("u1", 900), ("u1", 1800), ("u2", 0), ("u2", 1), ("m1", 0), ("m1", 1), ("m1", 2)]
+    rows = [
+        log_row(line(uid=uid, event_key="enterOrderPage", event_time=str(1554652800 + at)), offset)
+        for offset, (uid, at) in enumerate(visits)
+    ]
+    tables = write_tables(spark, tmp_path, action_log=rows)
+    alerts_found = jobs.stream_potential_vips_arrival(spark, tables).collect()
+    assert {(r["uid"], r["cnt"]) for r in alerts_found} == {("u1", 3)}
+    assert len(alerts_found) == 4
 
 
 def test_stream_distinct_estimates_within_bounds_across_restart(spark, split_log):

@@ -1,5 +1,6 @@
-"""Output tables that are safe to replay: keyed changelogs and snapshot upserts."""
+"""Output tables that are safe to replay: keyed changelogs and snapshots."""
 
 from viplens.sinks.changelog import KeyedChangelog
+from viplens.sinks.snapshots import Snapshots
 
-__all__ = ["KeyedChangelog"]
+__all__ = ["KeyedChangelog", "Snapshots"]

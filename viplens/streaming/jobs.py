@@ -6,16 +6,18 @@ store under a checkpoint, and writes through a replay-safe sink. A job
 refuses to start without a checkpoint location; restarting it with the same
 location resumes exactly where it stopped.
 
+Each job is one streaming query. `start_*` starts it with a 5-second trigger
+and returns it, so that the caller can watch and stop it; `stream_*` runs the
+same query over everything available and returns its final table.
+
 Running totals use update mode: each micro-batch emits the absolute totals
 of the keys it touched, which a keyed changelog stores, so replays and
-restarts never double count. Records landed twice at the same position are
-counted once, however far apart the copies land: positions of the records that
-a job uses stay in its state, which RocksDB keeps on disk. Nothing is dropped
-for lateness, except by the job whose purpose is a limited retention.
-
-The `stream_*` functions run a job over everything available (the
-`availableNow` trigger) and return its final table; `start_*` functions
-return the running query for live use with a 5-second trigger.
+restarts never double count. The daily jobs write totals, rejected records
+and the offsets read as one partition per micro-batch, so these always agree.
+Records landed twice at the same position are counted once, however far apart
+the copies land: positions of the records that a job uses stay in its state,
+which RocksDB keeps on disk. Nothing is dropped for lateness, except by the
+job whose purpose is a limited retention.
 """
 
 import uuid
@@ -23,16 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import StructType
 
 from viplens.functions.time import day_start_seconds, epoch_day
 from viplens.operators import cleanse
@@ -42,7 +35,8 @@ from viplens.operators.windows import sliding_counts
 from viplens.plans.alerts import SLIDE_S, THRESHOLD, WINDOW_S
 from viplens.plans.common import raw_purchase_rows
 from viplens.plans.insights import approx_distinct
-from viplens.schemas import ORDER_PAGE, POSITION, PURCHASE
+from viplens.plans.topic import progress_of
+from viplens.schemas import LOG_SCHEMA, ORDER_PAGE, POSITION, PURCHASE
 from viplens.session import checkpoint_root
 from viplens.sinks.changelog import KeyedChangelog
 from viplens.sources.log import action_records, from_stored_positions, read_log_stream
@@ -50,45 +44,38 @@ from viplens.sources.tables import read_table
 
 # Micro-batch interval of the live jobs.
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
+AVAILABLE_NOW = {"availableNow": True}
 # State retention of the retained daily job: two days.
 RETENTION = "2 days"
 
-DAILY_SCHEMA = StructType(
-    [
-        StructField("dt", DateType()),
-        StructField("region", StringType()),
-        StructField("cnt", LongType()),
-    ]
-)
-APPROX_SCHEMA = StructType(
-    [
-        StructField("dt", DateType()),
-        StructField("region", StringType()),
-        StructField("users_est", DoubleType()),
-    ]
-)
-ALERT_SCHEMA = StructType(
-    [
-        StructField("uid", StringType()),
-        StructField("window_start", LongType()),
-        StructField("cnt", LongType()),
-    ]
-)
-PROGRESS_SCHEMA = StructType(
-    [
-        StructField("topic", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("from_offset", LongType()),
-        StructField("until_offset", LongType()),
-    ]
+
+def columns(**types: str) -> StructType:
+    """A schema from column names and type names."""
+    schema = StructType()
+    for name, type_name in types.items():
+        schema.add(name, type_name)
+    return schema
+
+
+# What the daily jobs keep. A row is one of: the count of a (dt, region); a
+# rejected record (topic, partition, rejected_offset, reason); or the offsets
+# read so far from a (topic, partition).
+DAILY_KEYS = ["dt", "region", "topic", "partition", "rejected_offset", "reason"]
+DAILY_SCHEMA = columns(
+    dt="date", region="string", topic="string", partition="integer", rejected_offset="long",
+    reason="string", cnt="long", from_offset="long", until_offset="long",
 )
+RETAINED_SCHEMA = columns(kept_day="timestamp", dt="date", region="string", cnt="long")
+APPROX_SCHEMA = columns(dt="date", region="string", users_est="double")
+ALERT_SCHEMA = columns(uid="string", window_start="long", cnt="long")
+PROGRESS_SCHEMA = columns(topic="string", partition="integer", from_offset="long", until_offset="long")
 
 
 # ---------------------------------------------------------------- plumbing
 
 
 def job_folder(spark: SparkSession, job: str, workdir: str = None) -> str:
-    """Folder for a job's checkpoints and tables; a fresh one under the session's
+    """Folder for a job's checkpoint and table; a fresh one under the session's
     checkpoint folder unless `workdir` names one to resume."""
     if workdir:
         return workdir.rstrip("/")
@@ -109,29 +96,20 @@ def distinct_positions(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(POSITION)
 
 
-def start(frame: DataFrame, checkpoint: str, sink, trigger=None, mode: str = "update") -> StreamingQuery:
+def start(frame: DataFrame, checkpoint: str, sink, trigger=None) -> StreamingQuery:
     """Start `frame` into a foreachBatch sink; a checkpoint location is mandatory."""
     if not checkpoint:
         raise ValueError("a checkpoint location is required to start a streaming job")
-    writer = (
-        frame.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-    )
+    writer = frame.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
-def run_all(queries) -> None:
-    """Wait until all queries end; if one fails, stop the others and raise its error."""
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query has read everything; stop it if the wait is interrupted."""
     try:
-        for q in queries:
-            q.awaitTermination()
+        query.awaitTermination()
     finally:
-        for q in queries:
-            q.stop()
-
-
-_AVAILABLE_NOW = {"availableNow": True}
+        query.stop()
 
 
 # ------------------------------------------------------------ query parts
@@ -142,125 +120,152 @@ def parsed_stream(records: DataFrame, tz: str) -> DataFrame:
     return cleanse.parse_records(action_records(records).select(*POSITION, "timestamp", "value"), tz)
 
 
-def start_cleansing(records: DataFrame, folder: str, tz: str = "UTC", trigger=None) -> StreamingQuery:
-    """Write accepted records and the quarantine (positions and reasons only).
-
-    Each micro-batch becomes partition `batch_id=<id>` of one table, split
-    by `outcome`; one write per batch keeps both in the same commit.
-    """
-    parsed = distinct_positions(parsed_stream(records, tz))
-    path = f"{folder}/cleansed"
+def _accepted(records: DataFrame, tz: str, columns, event_key: str = None) -> DataFrame:
+    """Columns of the accepted records, of one kind of event if given, one per position."""
+    rows = cleanse.accepted(parsed_stream(records, tz))
+    if event_key:
+        rows = rows.where(F.col("event_key") == event_key)
+    return distinct_positions(rows.select(*POSITION, *columns))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-        (
-            batch.withColumn("outcome", outcome)
-            .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "outcome")
-            .parquet(path)
-        )
 
-    return start(parsed, f"{folder}/_checkpoints/cleansing", sink, trigger, mode="append")
+def _purchases_and_rejects(records: DataFrame, tz: str) -> DataFrame:
+    """Accepted purchases, and rejected records of any kind, copies included."""
+    parsed = parsed_stream(records, tz)
+    return parsed.where(F.col("reason").isNotNull() | (F.col("event_key") == PURCHASE))
 
 
-def read_cleansing(spark: SparkSession, folder: str):
-    """(records, quarantine) written by `start_cleansing`."""
-    both = spark.read.parquet(f"{folder}/cleansed")
-    records = both.where(F.col("outcome") == "accepted").select(*cleanse.RECORD_COLUMNS)
-    quarantine = both.where(F.col("outcome") == "rejected").select(*POSITION, "reason")
-    return records, quarantine
+def _ranges(spark, tables_dir):
+    return read_table(spark, tables_dir, "ip_ranges")
 
 
-def start_progress(records: DataFrame, folder: str, trigger=None) -> StreamingQuery:
-    """Per (topic, partition): least offset and greatest offset + 1 over every record."""
-    progress = records.groupBy("topic", "partition").agg(
-        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
-    )
-    table = KeyedChangelog(f"{folder}/progress", ["topic", "partition"], PROGRESS_SCHEMA)
-    return start(progress, f"{folder}/_checkpoints/progress", table.write_batch, trigger)
+def daily_table(folder: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{folder}/daily", DAILY_KEYS, DAILY_SCHEMA)
 
 
-def start_keyed_totals(frame, folder, name, keys, schema, trigger=None) -> StreamingQuery:
-    table = KeyedChangelog(f"{folder}/{name}", keys, schema)
-    return start(frame, f"{folder}/_checkpoints/{name}", table.write_batch, trigger)
+def start_daily(records: DataFrame, log: DataFrame, ranges: DataFrame, folder: str, trigger=None) -> StreamingQuery:
+    """Count `records` per (dt, region), and keep rejected ones and the offsets read of `log`.
 
+    `records` has the position, ip, dt and reason (null if accepted). One
+    aggregation over both inputs, which share one source, gives all three.
+    """
+    rejected = F.col("reason").isNotNull()
+    results = with_region(records, ranges).select(
+        F.when(~rejected, F.col("dt")).alias("dt"),
+        F.when(~rejected, F.col("region")).alias("region"),
+        F.when(rejected, F.col("topic")).alias("topic"),
+        F.when(rejected, F.col("partition")).alias("partition"),
+        F.when(rejected, F.col("offset")).alias("rejected_offset"),
+        "reason",
+        F.lit(None).cast("long").alias("offset"),
+    )
+    read = log.select("topic", "partition", "offset")
+    totals = (
+        results.unionByName(read, allowMissingColumns=True)
+        .groupBy(*DAILY_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.min("offset").alias("from_offset"),
+            (F.max("offset") + 1).alias("until_offset"),
+        )
+    )
+    return start(totals, f"{folder}/_checkpoints/daily", daily_table(folder).write_batch, trigger)
 
-def daily_counts_table(folder: str, name: str = "daily_counts") -> KeyedChangelog:
-    return KeyedChangelog(f"{folder}/{name}", ["dt", "region"], DAILY_SCHEMA)
 
+def read_daily(spark: SparkSession, folder: str):
+    """(counts, quarantine, progress) as of the last micro-batch of a daily job."""
+    table = daily_table(folder).current(spark)
+    counts = table.where(F.col("dt").isNotNull()).select("dt", "region", "cnt")
+    quarantine = table.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", F.col("rejected_offset").alias("offset"), "reason"
+    )
+    progress = table.where(F.col("until_offset").isNotNull()).select(*PROGRESS_SCHEMA.fieldNames())
+    return counts, quarantine, progress
 
-def _count_by_day_region(frame: DataFrame) -> DataFrame:
-    return frame.groupBy("dt", "region").agg(F.count(F.lit(1)).alias("cnt"))
 
+# ------------------------------------------------------------- the jobs
 
-def _accepted(records: DataFrame, tz: str, columns, event_key: str = None) -> DataFrame:
-    """Columns of the accepted records, of one kind of event if given, one per position."""
-    rows = cleanse.accepted(parsed_stream(records, tz))
-    if event_key:
-        rows = rows.where(F.col("event_key") == event_key)
-    return distinct_positions(rows.select(*POSITION, *columns))
 
+def start_cleanse_events(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+) -> StreamingQuery:
+    """Write accepted records and the quarantine (positions and reasons only) as one table.
 
-def _ranges(spark, tables_dir):
-    return read_table(spark, tables_dir, "ip_ranges")
+    Spark's file sink commits a micro-batch at once. The table is split by
+    `outcome` and holds every position read of the topic.
+    """
+    parsed = distinct_positions(parsed_stream(log_stream(spark, tables_dir, source), tz))
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    writer = (
+        parsed.withColumn("outcome", outcome)
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/cleansed")
+        .option("checkpointLocation", f"{folder}/_checkpoints/cleansing")
+        .partitionBy("outcome")
+    )
+    return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
-# ------------------------------------------------------------- the jobs
+def read_cleansing(spark: SparkSession, folder: str):
+    """(records, quarantine) written by `start_cleanse_events`."""
+    schema = cleanse.parse_records(spark.createDataFrame([], LOG_SCHEMA)).schema.add("outcome", "string")
+    both = spark.read.schema(schema).parquet(f"{folder}/cleansed")
+    records = both.where(F.col("outcome") == "accepted").select(*cleanse.RECORD_COLUMNS)
+    quarantine = both.where(F.col("outcome") == "rejected").select(*POSITION, "reason")
+    return records, quarantine
 
 
 def stream_cleanse_events(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None
 ) -> DataFrame:
     """Cleanse the topic into a record table and a quarantine; returns the records."""
     folder = job_folder(spark, "cleanse_events", workdir)
-    run_all([start_cleansing(log_stream(spark, tables_dir, source), folder, tz, trigger or _AVAILABLE_NOW)])
+    finish(start_cleanse_events(spark, tables_dir, folder, tz, source, AVAILABLE_NOW))
     return read_cleansing(spark, folder)[0]
 
 
-def stream_daily_new_vips(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None,
+def start_daily_new_vips(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None,
     stored_positions: bool = False,
-) -> DataFrame:
-    """Running purchase counts per (dt, region), no lateness limit, plus partition progress.
+) -> StreamingQuery:
+    """Running purchase counts per (dt, region), no lateness limit, with the offsets read.
 
     With `stored_positions`, records before each partition's position in the
     tables folder's `topic_offset` table are skipped (partitions without one
     are read from the beginning), as when resuming a consumer.
     """
-    folder = job_folder(spark, "daily_new_vips", workdir)
-    trigger = trigger or _AVAILABLE_NOW
     log = log_stream(spark, tables_dir, source)
     topic = action_records(log)
     if stored_positions:
         topic = from_stored_positions(topic, read_table(spark, tables_dir, "topic_offset"))
-    purchases = distinct_positions(raw_purchase_rows(topic, tz))
-    counted = with_region(purchases, _ranges(spark, tables_dir))
-    run_all(
-        [
-            start_keyed_totals(
-                _count_by_day_region(counted), folder, "daily_counts", ["dt", "region"], DAILY_SCHEMA, trigger
-            ),
-            start_progress(log, folder, trigger),
-        ]
-    )
-    return daily_counts_table(folder).current(spark)
+    purchases = distinct_positions(raw_purchase_rows(topic, tz)).withColumn("reason", F.lit(None).cast("string"))
+    return start_daily(purchases, log, _ranges(spark, tables_dir), folder, trigger)
 
 
-def stream_daily_new_vips_retained(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None,
-    retention: str = RETENTION,
+def stream_daily_new_vips(
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None,
+    stored_positions: bool = False,
 ) -> DataFrame:
+    """Purchase counts per (dt, region) once the topic is read to its end."""
+    folder = job_folder(spark, "daily_new_vips", workdir)
+    finish(start_daily_new_vips(spark, tables_dir, folder, tz, source, AVAILABLE_NOW, stored_positions))
+    return read_daily(spark, folder)[0]
+
+
+def retained_table(folder: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{folder}/daily_counts", ["kept_day", "dt", "region"], RETAINED_SCHEMA)
+
+
+def start_daily_new_vips_retained(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None,
+    retention: str = RETENTION,
+) -> StreamingQuery:
     """Running purchase counts that keep two days of state.
 
     The watermark is on the day of each event, but no later than the day on
     which it arrived, so an event time in the far future cannot end the counting
     of normal days. State is dropped once the watermark passes a day; purchases
-    of older days are then ignored. A day's purchases may be counted under
-    several such days; the final table adds them up.
+    of older days are then ignored.
     """
-    folder = job_folder(spark, "daily_new_vips_retained", workdir)
     log = log_stream(spark, tables_dir, source)
     event_day = F.timestamp_seconds(day_start_seconds(F.col("dt"), tz))
     arrival_day = F.timestamp_seconds(day_start_seconds(epoch_day(F.unix_seconds("timestamp"), tz), tz))
@@ -270,176 +275,195 @@ def stream_daily_new_vips_retained(
     rows = rows.withWatermark("kept_day", retention).dropDuplicates(POSITION + ["kept_day"])
     counted = with_region(rows, _ranges(spark, tables_dir))
     counts = counted.groupBy("kept_day", "dt", "region").agg(F.count(F.lit(1)).alias("cnt"))
-    keys = ["kept_day", "dt", "region"]
-    schema = StructType([StructField("kept_day", TimestampType()), *DAILY_SCHEMA.fields])
-    run_all([start_keyed_totals(counts, folder, "daily_counts", keys, schema, trigger or _AVAILABLE_NOW)])
-    parts = KeyedChangelog(f"{folder}/daily_counts", keys, schema).current(spark)
+    return start(counts, f"{folder}/_checkpoints/daily_counts", retained_table(folder).write_batch, trigger)
+
+
+def stream_daily_new_vips_retained(
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None,
+    retention: str = RETENTION,
+) -> DataFrame:
+    """Purchase counts kept with limited state; parts of a day counted apart are added up."""
+    folder = job_folder(spark, "daily_new_vips_retained", workdir)
+    finish(start_daily_new_vips_retained(spark, tables_dir, folder, tz, source, AVAILABLE_NOW, retention))
+    parts = retained_table(folder).current(spark)
     return parts.groupBy("dt", "region").agg(F.sum("cnt").alias("cnt"))
 
 
+def start_daily_region_activity(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+) -> StreamingQuery:
+    """Running counts of accepted records per (dt, region), with quarantine and offsets read."""
+    log = log_stream(spark, tables_dir, source)
+    records = distinct_positions(parsed_stream(log, tz).select(*POSITION, "ip", "dt", "reason"))
+    return start_daily(records, log, _ranges(spark, tables_dir), folder, trigger)
+
+
 def stream_daily_region_activity(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None
 ) -> DataFrame:
-    """Running counts of accepted records per (dt, region), with quarantine and progress."""
+    """Accepted records per (dt, region) once the topic is read to its end."""
     folder = job_folder(spark, "daily_region_activity", workdir)
-    trigger = trigger or _AVAILABLE_NOW
-    log = log_stream(spark, tables_dir, source)
-    located = with_region(_accepted(log, tz, ["ip", "dt"]), _ranges(spark, tables_dir))
-    run_all(
-        [
-            start_keyed_totals(
-                _count_by_day_region(located), folder, "daily_counts", ["dt", "region"], DAILY_SCHEMA, trigger
-            ),
-            start_cleansing(log, folder, tz, trigger),
-            start_progress(log, folder, trigger),
-        ]
-    )
-    return daily_counts_table(folder).current(spark)
+    finish(start_daily_region_activity(spark, tables_dir, folder, tz, source, AVAILABLE_NOW))
+    return read_daily(spark, folder)[0]
 
 
-def stream_daily_new_vips_batch_dedup(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None
-) -> DataFrame:
+def start_daily_new_vips_batch_dedup(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+) -> StreamingQuery:
     """Running purchase counts with one purchase per user per live micro-batch.
 
     The micro-batch is identified by its processing time; that column is
     watermarked with no delay, so deduplication state lasts one batch.
     Which of a user's purchases in a batch is kept is not defined.
     """
-    folder = job_folder(spark, "daily_new_vips_batch_dedup", workdir)
     log = log_stream(spark, tables_dir, source)
-    orders = _accepted(log, tz, ["uid", "ip", "dt"], PURCHASE)
+    rows = distinct_positions(_purchases_and_rejects(log, tz).select(*POSITION, "uid", "ip", "dt", "reason"))
     kept = (
-        orders.withColumn("batch_ts", F.current_timestamp())
+        rows.withColumn("batch_ts", F.current_timestamp())
+        .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*POSITION)))
         .withWatermark("batch_ts", "0 seconds")
-        .dropDuplicates(["uid", "batch_ts"])
-    )
-    counted = with_region(kept.select("ip", "dt"), _ranges(spark, tables_dir))
-    run_all(
-        [
-            start_keyed_totals(
-                _count_by_day_region(counted), folder, "daily_counts", ["dt", "region"], DAILY_SCHEMA,
-                trigger or _AVAILABLE_NOW,
-            )
-        ]
+        .dropDuplicates(["uid", "batch_ts", "rejected"])
     )
-    return daily_counts_table(folder).current(spark)
+    return start_daily(kept, log, _ranges(spark, tables_dir), folder, trigger)
 
 
-def stream_daily_new_vips_day_dedup(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None
+def stream_daily_new_vips_batch_dedup(
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None
 ) -> DataFrame:
+    """Purchase counts, one per user per micro-batch, once the topic is read to its end."""
+    folder = job_folder(spark, "daily_new_vips_batch_dedup", workdir)
+    finish(start_daily_new_vips_batch_dedup(spark, tables_dir, folder, tz, source, AVAILABLE_NOW))
+    return read_daily(spark, folder)[0]
+
+
+def start_daily_new_vips_day_dedup(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+) -> StreamingQuery:
     """Running counts of distinct purchasing users per (dt, region).
 
     The first purchase to arrive per (uid, dt) is kept; its address gives
     the region. This also removes copies of a position.
     """
-    folder = job_folder(spark, "daily_new_vips_day_dedup", workdir)
     log = log_stream(spark, tables_dir, source)
-    orders = cleanse.accepted(parsed_stream(log, tz)).where(F.col("event_key") == PURCHASE)
-    kept = orders.dropDuplicates(["uid", "dt"])
-    counted = with_region(kept.select("ip", "dt"), _ranges(spark, tables_dir))
-    run_all(
-        [
-            start_keyed_totals(
-                _count_by_day_region(counted), folder, "daily_counts", ["dt", "region"], DAILY_SCHEMA,
-                trigger or _AVAILABLE_NOW,
-            )
-        ]
+    kept = (
+        _purchases_and_rejects(log, tz)
+        .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*POSITION)))
+        .select(*POSITION, "uid", "ip", "dt", "reason", "rejected")
+        .dropDuplicates(["uid", "dt", "rejected"])
     )
-    return daily_counts_table(folder).current(spark)
+    return start_daily(kept, log, _ranges(spark, tables_dir), folder, trigger)
+
+
+def stream_daily_new_vips_day_dedup(
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None
+) -> DataFrame:
+    """Distinct purchasing users per (dt, region) once the topic is read to its end."""
+    folder = job_folder(spark, "daily_new_vips_day_dedup", workdir)
+    finish(start_daily_new_vips_day_dedup(spark, tables_dir, folder, tz, source, AVAILABLE_NOW))
+    return read_daily(spark, folder)[0]
+
+
+def alerts_table(folder: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{folder}/alerts", ["uid", "window_start"], ALERT_SCHEMA)
+
 
+def _start_alerts(spark, tables_dir, visits, time, folder, threshold, trigger) -> StreamingQuery:
+    """Window counts live in the state store. Each micro-batch passes the windows it
+    updated through the threshold and an anti join with the member table read afresh."""
+    counts = sliding_counts(visits, ["uid"], time, WINDOW_S, SLIDE_S)
 
-def _alert_sink(spark: SparkSession, tables_dir: str, table: KeyedChangelog, threshold: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
         members = read_table(spark, tables_dir, "vip_user")
-        table.write_batch(non_members(batch.where(F.col("cnt") >= threshold), members), batch_id)
+        alerts_table(folder).write_batch(non_members(batch.where(F.col("cnt") >= threshold), members), batch_id)
 
-    return sink
+    return start(counts, f"{folder}/_checkpoints/alerts", sink, trigger)
 
 
-def _final_alerts(spark, tables_dir, table: KeyedChangelog) -> DataFrame:
-    return non_members(table.current(spark), read_table(spark, tables_dir, "vip_user"))
+def read_alerts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Alerts written so far, without users who have become members since."""
+    return non_members(alerts_table(folder).current(spark), read_table(spark, tables_dir, "vip_user"))
+
+
+def start_potential_vips(
+    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD
+) -> StreamingQuery:
+    """Order-page alerts on event-time windows (20 s sliding by 5 s) for non-members."""
+    visits = _accepted(log_stream(spark, tables_dir, source), "UTC", ["uid", "event_ts"], ORDER_PAGE)
+    return _start_alerts(spark, tables_dir, visits, F.col("event_ts"), folder, threshold, trigger)
 
 
 def stream_potential_vips(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None,
-    threshold: int = THRESHOLD,
+    spark: SparkSession, tables_dir: str, workdir: str = None, source=None, threshold: int = THRESHOLD
 ) -> DataFrame:
-    """Order-page alerts on event-time windows (20 s sliding by 5 s) for non-members.
-
-    Window counts live in the state store; each micro-batch passes the
-    windows it updated through the threshold and an anti join with the
-    member table read afresh, and writes them keyed by (uid, window_start).
-    The final table applies membership as of the end of the stream.
-    """
+    """Order-page alerts on event time once the topic is read to its end."""
     folder = job_folder(spark, "potential_vips", workdir)
-    log = log_stream(spark, tables_dir, source)
-    visits = _accepted(log, tz, ["uid", "event_ts"], ORDER_PAGE)
-    counts = sliding_counts(visits, ["uid"], F.col("event_ts"), WINDOW_S, SLIDE_S)
-    table = KeyedChangelog(f"{folder}/alerts", ["uid", "window_start"], ALERT_SCHEMA)
-    query = start(
-        counts, f"{folder}/_checkpoints/alerts", _alert_sink(spark, tables_dir, table, threshold),
-        trigger or _AVAILABLE_NOW,
-    )
-    run_all([query])
-    return _final_alerts(spark, tables_dir, table)
+    finish(start_potential_vips(spark, tables_dir, folder, source, AVAILABLE_NOW, threshold))
+    return read_alerts(spark, tables_dir, folder)
 
 
-def stream_potential_vips_arrival(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None,
-    threshold: int = THRESHOLD,
-) -> DataFrame:
+def start_potential_vips_arrival(
+    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD
+) -> StreamingQuery:
     """Order-page alerts on processing-time windows, as a micro-batch job timed by its clock sees them.
 
     Each visit is timed by when its micro-batch runs, so a backlog that
     lands in one batch counts as simultaneous visits.
     """
+    visits = _accepted(log_stream(spark, tables_dir, source), "UTC", ["uid"], ORDER_PAGE)
+    return _start_alerts(spark, tables_dir, visits, F.current_timestamp(), folder, threshold, trigger)
+
+
+def stream_potential_vips_arrival(
+    spark: SparkSession, tables_dir: str, workdir: str = None, source=None, threshold: int = THRESHOLD
+) -> DataFrame:
+    """Order-page alerts on processing time once the topic is read to its end."""
     folder = job_folder(spark, "potential_vips_arrival", workdir)
-    log = log_stream(spark, tables_dir, source)
-    visits = _accepted(log, tz, ["uid"], ORDER_PAGE)
-    counts = sliding_counts(visits, ["uid"], F.current_timestamp(), WINDOW_S, SLIDE_S)
-    table = KeyedChangelog(f"{folder}/alerts", ["uid", "window_start"], ALERT_SCHEMA)
-    query = start(
-        counts, f"{folder}/_checkpoints/alerts", _alert_sink(spark, tables_dir, table, threshold),
-        trigger or _AVAILABLE_NOW,
-    )
-    run_all([query])
-    return _final_alerts(spark, tables_dir, table)
+    finish(start_potential_vips_arrival(spark, tables_dir, folder, source, AVAILABLE_NOW, threshold))
+    return read_alerts(spark, tables_dir, folder)
+
+
+def progress_table(folder: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{folder}/progress", ["topic", "partition"], PROGRESS_SCHEMA)
+
+
+def start_partition_progress(
+    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None
+) -> StreamingQuery:
+    """Per (topic, partition): least offset and greatest offset + 1 over every record."""
+    progress = progress_of(log_stream(spark, tables_dir, source))
+    return start(progress, f"{folder}/_checkpoints/progress", progress_table(folder).write_batch, trigger)
 
 
 def stream_partition_progress(
-    spark: SparkSession, tables_dir: str, workdir: str = None, source=None, trigger=None
+    spark: SparkSession, tables_dir: str, workdir: str = None, source=None
 ) -> DataFrame:
-    """Maintain the per-partition consumption progress table while reading the topic."""
+    """Offsets read per partition once the topic is read to its end."""
     folder = job_folder(spark, "partition_progress", workdir)
-    run_all([start_progress(log_stream(spark, tables_dir, source), folder, trigger or _AVAILABLE_NOW)])
-    return KeyedChangelog(f"{folder}/progress", ["topic", "partition"], PROGRESS_SCHEMA).current(spark)
+    finish(start_partition_progress(spark, tables_dir, folder, source, AVAILABLE_NOW))
+    return progress_table(folder).current(spark)
+
+
+def users_table(folder: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{folder}/users", ["dt", "region"], APPROX_SCHEMA)
+
+
+def start_approx_daily_active_users(
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+) -> StreamingQuery:
+    """Estimated distinct users per (dt, region); the sketches live in the state store.
+
+    Copies of a record do not change a sketch, so no positions are kept.
+    """
+    rows = cleanse.accepted(parsed_stream(log_stream(spark, tables_dir, source), tz)).select("uid", "ip", "dt")
+    located = with_region(rows, _ranges(spark, tables_dir))
+    users = located.groupBy("dt", "region").agg(approx_distinct("uid").alias("users_est"))
+    return start(users, f"{folder}/_checkpoints/users", users_table(folder).write_batch, trigger)
 
 
 def stream_approx_daily_active_users(
-    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, workdir: str = None, tz: str = "UTC", source=None
 ) -> DataFrame:
-    """Estimated distinct users per (dt, region); the sketch state lives in the state store."""
+    """Estimated distinct users per (dt, region) once the topic is read to its end."""
     folder = job_folder(spark, "approx_daily_active_users", workdir)
-    log = log_stream(spark, tables_dir, source)
-    located = with_region(_accepted(log, tz, ["uid", "ip", "dt"]), _ranges(spark, tables_dir))
-    est = located.groupBy("dt", "region").agg(approx_distinct("uid").alias("users_est"))
-    run_all(
-        [start_keyed_totals(est, folder, "users", ["dt", "region"], APPROX_SCHEMA, trigger or _AVAILABLE_NOW)]
-    )
-    return KeyedChangelog(f"{folder}/users", ["dt", "region"], APPROX_SCHEMA).current(spark)
-
-
-__all__ = [
-    "stream_approx_daily_active_users",
-    "stream_cleanse_events",
-    "stream_daily_new_vips",
-    "stream_daily_new_vips_batch_dedup",
-    "stream_daily_new_vips_day_dedup",
-    "stream_daily_new_vips_retained",
-    "stream_daily_region_activity",
-    "stream_partition_progress",
-    "stream_potential_vips",
-    "stream_potential_vips_arrival",
-]
+    finish(start_approx_daily_active_users(spark, tables_dir, folder, tz, source, AVAILABLE_NOW))
+    return users_table(folder).current(spark)
