@@ -64,6 +64,7 @@ def write_tables(spark, folder, **tables):
     defaults = {
         "ip_ranges": [(167837696, 167903231, "North"), (167903232, 167968767, "South")],
         "vip_user": [("m1", None)],
+        "vip_membership": [],
         "topic_offset": [],
         "vip_increment_analysis": [],
     }

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["action_log", "ip_ranges", "vip_user", "topic_offset", "vip_increment_analysis"]
+TABLES = ["action_log", "ip_ranges", "vip_user", "vip_membership", "topic_offset", "vip_increment_analysis"]
 
 
 def run_sql(tables_dir: str, sql: str):

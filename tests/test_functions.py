@@ -98,10 +98,10 @@ def test_edge_lines_accept_and_reject(spark, tmp_path):
 
 
 def test_cleansed_lines_keep_received_numbers(spark, tmp_path):
-    rows = [log_row(line(level="+4", user_name="a\nb"), 1)]
+    rows = [log_row(line(level="+4", user_name="a\nb\r"), 1)]
     tables = write_tables(spark, tmp_path, action_log=rows)
     got = cleansing.cleanse_log_lines(spark, tables).first()["line"]
-    assert got == line(level="+4", user_name="ab", phone="138xxxx5678")
+    assert got == line(level="+4", user_name="ab\r", phone="138xxxx5678")
     out = str(tmp_path / "lines")
     cleansing.write_log_lines(cleansing.cleanse_log_lines(spark, tables), out)
-    assert spark.read.text(out).first()["value"] == got
+    assert [r["line"] for r in cleansing.read_log_lines(spark, out).collect()] == [got]

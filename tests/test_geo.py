@@ -46,6 +46,13 @@ def test_overlapping_ranges_refused_and_reported(spark):
     ])
 
 
+def test_overlaps_of_equal_starts_and_of_ranges_beyond_the_addresses(spark):
+    rows = [(-5, 3, "neg"), (0, 10, "a"), (20, 30, "b"), (20, 40, "c"), (35, 36, "d"), (50, 60, "e"), (50, 60, "e"),
+            (4294967290, 5000000000, "over"), (4294967295, 4294967295, "last"), (-9, -7, "outside")]
+    got = [(r["ip_start"], r["other_start"]) for r in validate_ranges(_ranges(spark, rows)).where("problem = 'overlap'").collect()]
+    assert sorted(got) == [(-5, 0), (20, 20), (20, 35), (50, 50), (4294967290, 4294967295)]
+
+
 def test_plan_is_a_hash_join(spark):
     ranges = _ranges(spark, [(167837696, 167903231, "North")])
     frame = spark.createDataFrame([("10.1.0.1",)], "ip string")

@@ -6,7 +6,8 @@ import pytest
 
 from tests.duck import compare
 from viplens.plans import alerts, alerts_sql, cleansing, cleansing_sql, daily, daily_sql
-from viplens.plans import insights, insights_sql, topic, topic_sql
+from viplens.plans import behaviour, behaviour_sql, insights, insights_sql, membership, membership_sql
+from viplens.plans import topic, topic_sql
 
 AS_OF = "2026-03-30T00:00:00Z"
 
@@ -26,11 +27,16 @@ CASES = {
     "daily_active_users": (insights.daily_active_users, insights_sql.DAILY_ACTIVE_USERS_SQL),
     "daily_region_event_counts": (insights.daily_region_event_counts, insights_sql.DAILY_REGION_EVENT_COUNTS_SQL),
 }
-for _mod, _sql in [(cleansing, cleansing_sql), (alerts, alerts_sql), (topic, topic_sql)]:
+CASES["catch_up_daily_new_vips"] = (daily.catch_up_daily_new_vips, daily_sql.CATCH_UP_DAILY_NEW_VIPS_SQL)
+for _mod, _sql in [(behaviour, behaviour_sql), (cleansing, cleansing_sql), (alerts, alerts_sql), (topic, topic_sql)]:
     for _name in dir(_sql):
         if _name.endswith("_SQL"):
             _job = _name[: -len("_SQL")].lower()
             CASES[_job] = (getattr(_mod, _job), getattr(_sql, _name))
+CASES["daily_member_balance"] = (
+    partial(membership.daily_member_balance, as_of=AS_OF), membership_sql.DAILY_MEMBER_BALANCE_SQL)
+CASES["member_churn_signals"] = (
+    partial(membership.member_churn_signals, as_of=AS_OF), membership_sql.MEMBER_CHURN_SIGNALS_SQL)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

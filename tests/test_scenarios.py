@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import line, log_row, write_tables
 from viplens.plans import alerts, daily, topic
-from viplens.plans.daily import merge_daily_counts
+from viplens.plans.stored import DailyStore, merge_daily_counts
 from viplens.schemas import DAILY_COUNTS_SCHEMA
 
 BASE = 1554652800
@@ -103,3 +104,33 @@ def test_progress_and_resume(spark, tmp_path):
     stored = spark.createDataFrame([("user_action_log", 0, 3)], "topic string, part_id int, offset long")
     merged = topic.merge_positions(stored, topic.next_positions(topic.resume_from_progress(spark, tables)))
     assert sorted(tuple(r) for r in merged.collect()) == [("user_action_log", 0, 5), ("user_action_log", 1, 2)]
+
+
+def test_catch_up_adds_unread_purchases_once(spark, tmp_path):
+    rows = [log_row(line(ip="10.1.0.1"), o) for o in range(5)] + [log_row(None, 5), log_row(line(ip="10.2.0.1"), 0, partition=1)]
+    tables = write_tables(
+        spark, tmp_path / "t", action_log=rows, topic_offset=[("user_action_log", 0, 3), ("old_topic", 1, 99)],
+        vip_increment_analysis=[("North", 10, "2019-04-07"), ("North", 7, "2019-04-01")],
+    )
+    store = str(tmp_path / "store")
+    want = {("North", "2019-04-07", 12), ("North", "2019-04-01", 7), ("South", "2019-04-07", 1)}
+    for _ in range(2):  # the second run finds nothing unread
+        got = daily.catch_up_daily_new_vips(spark, tables, store=store)
+        assert {(r["province"], r["dt"], r["cnt"]) for r in got.collect()} == want
+    positions = {tuple(r) for r in DailyStore(spark, tables, store).positions().collect()}
+    assert positions == {("user_action_log", 0, 6), ("user_action_log", 1, 1), ("old_topic", 1, 99)}
+
+
+def test_an_interrupted_write_leaves_the_stored_totals(spark, tmp_path):
+    tables = write_tables(spark, tmp_path / "t", action_log=[log_row(line(ip="10.1.0.1"), 1)],
+                          vip_increment_analysis=[("North", 10, "2019-04-07")])
+    stored = DailyStore(spark, tables, str(tmp_path / "store"))
+    daily.settled_daily_new_vips(spark, tables, as_of="2019-04-30T00:00:00Z", store=str(tmp_path / "store"))
+    assert [r["cnt"] for r in stored.counts().collect()] == [1]
+    broken = stored.counts().withColumn("cnt", F.raise_error(F.lit("lost")).cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        stored.save(counts=broken)
+    assert [r["cnt"] for r in stored.counts().collect()] == [1]
+    stored.save_positions(topic.resume_from_progress(spark, tables))
+    assert [tuple(r) for r in stored.positions().collect()] == [("user_action_log", 0, 2)]
+    assert [r["cnt"] for r in stored.counts().collect()] == [1]

@@ -4,6 +4,8 @@ Days are computed on TIMESTAMP_NTZ wall clocks, so a job gives the same dates
 whatever `spark.sql.session.timeZone` the cluster runs with.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,16 @@ def floor_to_seconds(ts: Column, step: int) -> Column:
     """An instant floored to a multiple of `step` seconds from the epoch."""
     s = arrival_seconds(ts)
     return F.timestamp_seconds(s - F.pmod(s, F.lit(step)))
+
+
+def as_of_seconds(as_of) -> Column:
+    """Epoch seconds of `as_of` (datetime, ISO text or epoch number); None = now."""
+    if as_of is None:
+        return F.unix_seconds(F.current_timestamp())
+    if isinstance(as_of, (int, float)):
+        return F.lit(int(as_of))
+    if isinstance(as_of, str):
+        as_of = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    return F.lit(int(as_of.timestamp()))

@@ -77,15 +77,20 @@ def reject_reason(fields: Column, n: Column) -> Column:
     )
 
 
-def parse_records(records: DataFrame, tz: str = "UTC", carry=("timestamp",)) -> DataFrame:
+def parse_records(
+    records: DataFrame, tz: str = "UTC", carry=("timestamp",), event_keys=None
+) -> DataFrame:
     """Typed, cleansed columns plus `reason` (null when accepted).
 
     Payload columns of rejected rows are null, so the frame can be written
     as one table and split by `reason` without leaking raw values. `carry`
     names record columns kept alongside (the arrival timestamp by default).
+    `event_keys` keeps only these kinds of events, before any further check.
     """
     split = split_payload(records)
     fields, n = F.col("_fields"), F.col("_n")
+    if event_keys:
+        split = split.where(field(fields, "event_key").isin(*event_keys))
     # The reason is materialised by a generator, like the split, so the
     # filter and the 17 guarded columns read it instead of re-deriving it.
     once = F.explode(F.array(reject_reason(fields, n)))
@@ -136,22 +141,3 @@ def cleansed_line(frame: DataFrame, raw_value: str = "value") -> Column:
             raw = repair_user_name(raw)
         parts.append(raw)
     return F.concat_ws("\t", *parts)
-
-
-def write_cleansed(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write accepted records and the quarantine in one pass over the log.
-
-    The output is one Parquet table partitioned by `outcome`: `accepted`
-    holds the cleansed records, `rejected` holds positions and reasons only
-    (payload columns of rejected rows are null). Readers take either folder.
-    """
-    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    parsed.withColumn("outcome", outcome).write.mode(mode).partitionBy("outcome").parquet(path)
-
-
-def read_cleansed(spark, path: str):
-    """(records, quarantine) written by `write_cleansed`."""
-    both = spark.read.parquet(path)
-    records = both.where(F.col("outcome") == "accepted").drop("outcome", "reason")
-    quarantine = both.where(F.col("outcome") == "rejected").select(*POSITION, "reason")
-    return records, quarantine

@@ -36,14 +36,19 @@ def _usable(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _block(address: Column) -> Column:
+    """The /16 block of an address; numbers beyond the first or last address count as that address."""
+    return F.shiftright(F.least(F.greatest(address, F.lit(0)), F.lit(MAX_IPV4)), BLOCK_BITS)
+
+
+def _by_block(ranges: DataFrame) -> DataFrame:
+    block = F.explode(F.sequence(_block(F.col("ip_start")), _block(F.col("ip_end"))))
+    return ranges.select(block.alias("block"), *ranges.columns)
+
+
 def range_blocks(ranges: DataFrame) -> DataFrame:
     """One row per (range, /16 block it touches): block, ip_start, ip_end, region."""
-    block = F.explode(
-        F.sequence(
-            F.shiftright("ip_start", BLOCK_BITS), F.shiftright("ip_end", BLOCK_BITS)
-        )
-    )
-    return _usable(ranges).select(block.alias("block"), "ip_start", "ip_end", "region")
+    return _by_block(_usable(ranges).select("ip_start", "ip_end", "region"))
 
 
 def _flag_overlaps(blocks: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def _flag_overlaps(blocks: DataFrame) -> DataFrame:
     )
     w = (
         Window.partitionBy("block")
-        .orderBy("c_start", "ip_start")
+        .orderBy("c_start", "ip_start", "ip_end")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return clipped.withColumn("prev_end", F.max("c_end").over(w)).withColumn(
@@ -70,23 +75,30 @@ def _flag_overlaps(blocks: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(ranges: DataFrame) -> DataFrame:
-    """Pairs of ranges sharing an address: (ip_start, other_start), smaller start first."""
-    blocks = range_blocks(ranges)
-    flagged = (
-        _flag_overlaps(blocks)
-        .where("overlaps")
-        .select(
-            F.col("ip_start").alias("b_start"),
-            F.shiftright("ip_start", BLOCK_BITS).alias("block"),
-        )
-        .distinct()
+    """Pairs of ranges sharing an address: (ip_start, other_start), smaller start first.
+
+    Ranges that reach beyond the IPv4 addresses take part with the addresses
+    they hold. A range stored more than once is reported once for that.
+
+    Each range that starts inside an earlier one meets the ranges of the block
+    it starts in, so a pair is found once.
+    """
+    spans = (
+        ranges.where((F.col("ip_start") <= F.col("ip_end")) & (F.col("ip_start") <= MAX_IPV4) & (F.col("ip_end") >= 0))
+        .groupBy("ip_start", "ip_end")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    repeated = spans.where("copies > 1").select("ip_start", F.col("ip_start").alias("other_start"))
+    flagged = _flag_overlaps(_by_block(spans.select("ip_start", "ip_end")))
+    earlier = flagged.select("block", "ip_start", "ip_end")
+    later = flagged.where(F.col("overlaps") & (F.col("block") == _block(F.col("ip_start")))).select(
+        "block", F.col("ip_start").alias("other_start"), F.col("ip_end").alias("other_end")
     )
-    pairs = flagged.join(blocks, "block").where(
-        (F.col("ip_start") < F.col("b_start")) & (F.col("ip_end") >= F.col("b_start"))
+    pairs = later.join(earlier, "block").where(
+        (F.struct("ip_start", "ip_end") < F.struct("other_start", "other_end"))
+        & (F.col("ip_end") >= F.greatest(F.col("other_start"), F.lit(0)))
     )
-    return pairs.select(
-        F.col("ip_start"), F.col("b_start").alias("other_start")
-    ).distinct()
+    return repeated.unionByName(pairs.select("ip_start", "other_start"))
 
 
 def validate_ranges(ranges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from viplens.operators import cleanse
 from viplens.operators.members import non_members
 from viplens.operators.windows import sliding_counts
 from viplens.plans.cleansing import completed_orders, order_page_visits
-from viplens.plans.common import log_table, vip_users
+from viplens.plans.common import accepted_records, log_table, regional, vip_users
 from viplens.schemas import ORDER_PAGE, POSITION
 from viplens.sources.log import action_records, one_per_position
 
@@ -25,6 +25,8 @@ from viplens.sources.log import action_records, one_per_position
 WINDOW_S = 20
 SLIDE_S = 5
 THRESHOLD = 3
+# Time after a first alert in which a purchase counts as its success: seven days.
+CONVERSION_S = 7 * 86400
 
 
 def alert_windows(
@@ -73,9 +75,7 @@ def order_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = action_records(log_table(spark, tables_dir)).select(*POSITION, "value")
     split = cleanse.split_payload(records)
     fields = F.col("_fields")
-    ok = cleanse.reject_reason(fields, F.col("_n")).isNull() & (
-        field(fields, "event_key") == F.lit(ORDER_PAGE)
-    )
+    ok = (field(fields, "event_key") == F.lit(ORDER_PAGE)) & cleanse.reject_reason(fields, F.col("_n")).isNull()
     lines = split.where(ok).select(
         *POSITION,
         field(fields, "uid").alias("uid"),
@@ -124,6 +124,34 @@ def potential_vip_conversions(spark: SparkSession, tables_dir: str) -> DataFrame
     return joined.groupBy("uid", "first_window_start").agg(F.min(later).alias("purchase_time"))
 
 
+def daily_vip_conversion_rate(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Per day and region of users' first alerts: alerted users, and the share that buys within seven days.
+
+    The region is that of the user's earliest visit in the first alert's window.
+    Visits are reduced to the earliest per user and slide first, so a window
+    joins at most four rows, however busy the user is.
+    """
+    first = potential_vips(spark, tables_dir).groupBy("uid").agg(F.min("window_start").alias("w"))
+    position = F.struct("event_time", "partition", "offset")
+    visits = accepted_records(spark, tables_dir, columns=["uid", "ip", "event_time"], event_keys=[ORDER_PAGE])
+    earliest = visits.groupBy("uid", (F.col("event_time") - F.col("event_time") % SLIDE_S).alias("slide")).agg(
+        F.min(position).alias("position"), F.min_by("ip", position).alias("ip")
+    )
+    slides = first.withColumn("slide", F.explode(F.sequence("w", F.col("w") + WINDOW_S - SLIDE_S, F.lit(SLIDE_S))))
+    alerted = slides.join(earliest, ["uid", "slide"]).groupBy("uid", "w").agg(F.min_by("ip", "position").alias("ip"))
+    bought = completed_orders(spark, tables_dir).select("uid", "event_time").distinct()
+    in_time = F.col("event_time").between(F.col("w"), F.col("w") + CONVERSION_S - 1)
+    users = alerted.join(bought, "uid", "left").groupBy("uid", "w", "ip").agg(
+        F.max(F.when(in_time, 1).otherwise(0)).alias("converted")
+    )
+    located = regional(spark, tables_dir, users.withColumn("dt", epoch_day(F.col("w"), tz)))
+    return located.groupBy("dt", "region").agg(
+        F.count(F.lit(1)).alias("alerted"),
+        F.sum("converted").alias("converted"),
+        F.avg("converted").alias("conversion_rate"),
+    )
+
+
 def top_order_page_visitors(
     spark: SparkSession, tables_dir: str, tz: str = "UTC", top: int = 10
 ) -> DataFrame:

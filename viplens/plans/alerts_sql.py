@@ -4,7 +4,15 @@ Each visit at second t belongs to the four windows starting at
 floor(t / 5) * 5 - 5k for k = 0..3.
 """
 
-from viplens.plans.sql_fragments import ACCEPTED_CTE, RECORDS_CTE, event_time, mask_phone_sql, reason_sql
+from viplens.plans.sql_fragments import (
+    ACCEPTED_CTE,
+    RECORDS_CTE,
+    day_of,
+    event_time,
+    mask_phone_sql,
+    reason_sql,
+    region_join,
+)
 
 VISITS_CTE = ACCEPTED_CTE + """,
 v AS (SELECT topic, "partition", "offset", uid, event_time, "timestamp" AS arrival FROM acc
@@ -70,3 +78,21 @@ n AS (SELECT CAST(timezone('UTC', to_timestamp(event_time)) AS DATE) AS dt, uid,
 r AS (SELECT dt, CAST(row_number() OVER (PARTITION BY dt ORDER BY visits DESC, uid ASC) AS INTEGER) AS rank,
       uid, visits FROM n)
 SELECT dt, rank, uid, visits FROM r WHERE rank <= 10"""
+
+DAILY_VIP_CONVERSION_RATE_SQL = "WITH " + POTENTIAL_VIPS_SQL[len("WITH "):].replace(
+    "SELECT uid, window_start, cnt FROM c", "firsts AS (SELECT uid, min(window_start) AS w FROM c"
+).replace("HAVING count(*) >= 3)\n", "HAVING count(*) >= 3),\n") + f""" GROUP BY uid),
+visits AS (
+  SELECT f.uid, w, arg_min(ip, (event_time, "partition", "offset")) AS ip
+  FROM firsts f JOIN acc USING (uid)
+  WHERE event_key = 'enterOrderPage' AND event_time >= w AND event_time < w + 20 GROUP BY f.uid, w
+),
+users AS (
+  SELECT {day_of('w')} AS dt, coalesce(r.region, '未知') AS region, EXISTS (
+    SELECT 1 FROM acc b WHERE b.uid = visits.uid AND b.event_key = 'completeOrder'
+      AND b.event_time >= w AND b.event_time < w + 604800) AS bought
+  FROM visits {region_join('r', 'visits.ip')}
+)
+SELECT dt, region, count(*) AS alerted, count(*) FILTER (bought) AS converted,
+  count(*) FILTER (bought) / count(*) AS conversion_rate
+FROM users GROUP BY dt, region"""

@@ -83,7 +83,7 @@ def completed_orders(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> D
         tables_dir,
         tz,
         columns=["uid", "ip", "phone", "event_time", "dt"],
-        where=F.col("event_key") == F.lit(PURCHASE),
+        event_keys=[PURCHASE],
     )
 
 
@@ -94,7 +94,7 @@ def order_page_visits(spark: SparkSession, tables_dir: str, tz: str = "UTC") ->
         tables_dir,
         tz,
         columns=["uid", "event_time", "timestamp"],
-        where=F.col("event_key") == F.lit(ORDER_PAGE),
+        event_keys=[ORDER_PAGE],
     )
     return visits.withColumnRenamed("timestamp", "arrival")
 
@@ -153,6 +153,11 @@ def write_log_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> Non
     lines.select("line").write.mode(mode).text(path)
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines written by `write_log_lines`; only a line feed ends one, as names may hold a carriage return."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+
+
 def geo_coverage(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Per event day: accepted records, and how many resolve, miss or are malformed."""
     records = accepted_records(spark, tables_dir, tz, columns=["ip", "dt"])

@@ -1,6 +1,6 @@
 """Record sets shared by the jobs: raw purchase lines and accepted records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viplens.functions.fields import field
@@ -58,16 +58,15 @@ def accepted_records(
     tables_dir: str,
     tz: str = "UTC",
     columns=None,
-    where: Column = None,
+    event_keys=None,
 ) -> DataFrame:
     """Accepted, cleansed records, one per position, projected to `columns`.
 
-    Filtering and projection happen before the position deduplication so
-    its shuffle carries only what the job needs.
+    `event_keys` keeps only these kinds of events. Filtering and projection
+    happen before the position deduplication so its shuffle carries only what
+    the job needs.
     """
-    parsed = accepted(parse_records(action_records(log_table(spark, tables_dir)), tz))
-    if where is not None:
-        parsed = parsed.where(where)
+    parsed = accepted(parse_records(action_records(log_table(spark, tables_dir)), tz, event_keys=event_keys))
     if columns is not None:
         parsed = parsed.select(*dict.fromkeys(POSITION + list(columns)))
     return one_per_position(parsed)

@@ -7,16 +7,16 @@ recent days, show the per-batch running history, and merge totals into the
 stored daily counts table.
 """
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viplens.functions.time import arrival_seconds, day_start_seconds, floor_to_seconds
+from viplens.functions.time import arrival_seconds, as_of_seconds, day_start_seconds, floor_to_seconds
 from viplens.operators.picks import first_by_position
 from viplens.plans.common import accepted_records, log_table, raw_purchases, regional
+from viplens.plans.stored import DailyStore, add_daily_counts
+from viplens.plans.topic import merge_positions, next_positions
 from viplens.schemas import PURCHASE
-from viplens.sources.tables import read_table
+from viplens.sources.log import from_stored_positions
 
 # Age at which a day counts as settled: 48 hours, in seconds.
 SETTLED_AGE_S = 172800
@@ -38,35 +38,35 @@ def daily_new_vips(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Dat
     return count_by_day_region(counted_purchases(spark, tables_dir, tz))
 
 
-def _as_of_seconds(as_of):
-    """Epoch seconds of `as_of` (datetime, ISO text or epoch number); None = now."""
-    if as_of is None:
-        return F.unix_seconds(F.current_timestamp())
-    if isinstance(as_of, (int, float)):
-        return F.lit(int(as_of))
-    if isinstance(as_of, str):
-        as_of = _dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
-    return F.lit(int(as_of.timestamp()))
+def _day_age(tz: str, as_of):
+    return as_of_seconds(as_of) - day_start_seconds(F.col("dt"), tz)
 
 
-def _day_age(tz: str, as_of):
-    return _as_of_seconds(as_of) - day_start_seconds(F.col("dt"), tz)
+def _kept_days(spark, tables_dir, tz, condition, store) -> DataFrame:
+    counts = daily_new_vips(spark, tables_dir, tz).where(condition)
+    if store:
+        DailyStore(spark, tables_dir, store).upsert_counts(counts)
+    return counts
 
 
 def settled_daily_new_vips(
-    spark: SparkSession, tables_dir: str, tz: str = "UTC", as_of=None
+    spark: SparkSession, tables_dir: str, tz: str = "UTC", as_of=None, store: str = None
 ) -> DataFrame:
-    """Daily counts whose day began at least 48 hours before `as_of` (default: now)."""
-    return daily_new_vips(spark, tables_dir, tz).where(_day_age(tz, as_of) >= SETTLED_AGE_S)
+    """Daily counts whose day began at least 48 hours before `as_of` (default: now).
+
+    They are also merged into the stored totals in `store`, if given.
+    """
+    return _kept_days(spark, tables_dir, tz, _day_age(tz, as_of) >= SETTLED_AGE_S, store)
 
 
 def recent_daily_new_vips(
-    spark: SparkSession, tables_dir: str, tz: str = "UTC", as_of=None
+    spark: SparkSession, tables_dir: str, tz: str = "UTC", as_of=None, store: str = None
 ) -> DataFrame:
-    """Daily counts of the last two days before `as_of`, future days included."""
-    return daily_new_vips(spark, tables_dir, tz).where(_day_age(tz, as_of) < SETTLED_AGE_S)
+    """Daily counts of the last two days before `as_of`, future days included.
+
+    They are also merged into the stored totals in `store`, if given.
+    """
+    return _kept_days(spark, tables_dir, tz, _day_age(tz, as_of) < SETTLED_AGE_S, store)
 
 
 def late_purchases(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
@@ -99,9 +99,7 @@ def running_daily_counts(spark: SparkSession, tables_dir: str, tz: str = "UTC")
 
 def completed_order_records(spark: SparkSession, tables_dir: str, tz: str = "UTC", columns=None):
     cols = columns or ["timestamp", "uid", "ip", "phone", "event_time", "dt"]
-    return accepted_records(
-        spark, tables_dir, tz, columns=cols, where=F.col("event_key") == F.lit(PURCHASE)
-    )
+    return accepted_records(spark, tables_dir, tz, columns=cols, event_keys=[PURCHASE])
 
 
 def first_purchase_per_batch(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
@@ -143,23 +141,28 @@ def daily_region_activity(spark: SparkSession, tables_dir: str, tz: str = "UTC")
     return count_by_day_region(regional(spark, tables_dir, records))
 
 
-def merge_daily_counts(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Upsert: new (province, dt) totals replace stored ones; other stored rows stay.
-
-    `new_counts` has dt (date), region, cnt. Replaying the same new rows
-    gives the same table. Both sides shuffle on (province, dt) once.
-    """
-    new_rows = new_counts.select(
-        F.col("region").alias("province"),
-        F.col("cnt").cast("long").alias("cnt"),
-        F.date_format("dt", "yyyy-MM-dd").alias("dt"),
-    )
-    kept = stored.select("province", "cnt", "dt").join(new_rows, ["province", "dt"], "left_anti")
-    return kept.unionByName(new_rows).select("province", "cnt", "dt")
+def upsert_daily_counts(
+    spark: SparkSession, tables_dir: str, tz: str = "UTC", store: str = None
+) -> DataFrame:
+    """The stored daily counts with the flagship's new totals merged in, after writing them to `store`."""
+    stored = DailyStore(spark, tables_dir, store)
+    stored.upsert_counts(daily_new_vips(spark, tables_dir, tz))
+    return stored.counts()
 
 
-def upsert_daily_counts(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """The stored daily counts table with the flagship's new totals merged in."""
-    stored = read_table(spark, tables_dir, "vip_increment_analysis")
-    return merge_daily_counts(stored, daily_new_vips(spark, tables_dir, tz))
+def catch_up_daily_new_vips(
+    spark: SparkSession, tables_dir: str, tz: str = "UTC", store: str = None
+) -> DataFrame:
+    """Add the purchases past the stored consumer positions to the stored totals.
 
+    Totals and positions change in one step, so a repeated or interrupted
+    run counts no record twice. Returns the stored totals.
+    """
+    stored = DailyStore(spark, tables_dir, store)
+    unread = from_stored_positions(log_table(spark, tables_dir), stored.positions())
+    new_counts = count_by_day_region(regional(spark, tables_dir, raw_purchases(unread, tz)))
+    stored.save(
+        counts=add_daily_counts(stored.counts(), new_counts),
+        positions=merge_positions(stored.positions(), next_positions(unread)),
+    )
+    return stored.counts()

@@ -137,3 +137,19 @@ SELECT province, cnt, dt FROM vip_increment_analysis v
 WHERE NOT EXISTS (SELECT 1 FROM nw WHERE nw.province = v.province AND nw.dt = v.dt)
 UNION ALL SELECT province, cnt, dt FROM nw"""
 )
+
+CATCH_UP_DAILY_NEW_VIPS_SQL = (
+    "WITH "
+    + COUNTED_PURCHASES_CTE
+    + """,
+unread AS (
+  SELECT region, dt FROM counted c
+  LEFT JOIN (SELECT DISTINCT part_id, "offset" AS start FROM topic_offset WHERE topic = 'user_action_log') s
+    ON s.part_id = c."partition"
+  WHERE c."offset" >= coalesce(start, 0)
+)
+SELECT province, dt, CAST(sum(cnt) AS BIGINT) AS cnt FROM (
+  SELECT province, dt, cnt FROM vip_increment_analysis
+  UNION ALL SELECT region, strftime(dt, '%Y-%m-%d'), 1 FROM unread
+) GROUP BY province, dt"""
+)

@@ -24,14 +24,16 @@ SKETCH_LG_K = 14
 def approx_distinct(column: str):
     """Estimated distinct count from a mergeable HLL sketch (DataSketches)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K)).cast("double")
+
+
 # Accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 # Share of a day's order-page visits above which a user is a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 
 
-def _regional_records(spark, tables_dir, tz, where=None, columns=("uid", "ip", "dt")):
-    records = accepted_records(spark, tables_dir, tz, columns=list(columns), where=where)
+def _regional_records(spark, tables_dir, tz, event_keys=None, columns=("uid", "ip", "dt")):
+    records = accepted_records(spark, tables_dir, tz, columns=list(columns), event_keys=event_keys)
     return regional(spark, tables_dir, records)
 
 
@@ -41,7 +43,7 @@ def daily_order_funnel(spark: SparkSession, tables_dir: str, tz: str = "UTC") ->
         spark,
         tables_dir,
         tz,
-        where=F.col("event_key").isin(ORDER_PAGE, PURCHASE),
+        event_keys=[ORDER_PAGE, PURCHASE],
         columns=("uid", "ip", "dt", "event_key"),
     )
     per_user = records.groupBy("dt", "region", "uid").agg(
@@ -90,15 +92,15 @@ def approx_order_page_heavy_hitters(
     """Per event day, users with at least `share` of the day's order-page visits.
 
     Visits are combined per (dt, uid) map-side, so the shuffle moves one row
-    per user and day; day totals are a handful of rows joined back. The
+    per user and day; day totals, one row a day, are summed from these. The
     reported share is exact, which lies within any approximation bound.
     """
     visits = order_page_visits(spark, tables_dir, tz).withColumn(
         "dt", epoch_day(F.col("event_time"), tz)
     )
     per_user = visits.groupBy("dt", "uid").agg(F.count(F.lit(1)).alias("n"))
-    totals = visits.groupBy("dt").agg(F.count(F.lit(1)).alias("total"))
-    shares = per_user.join(totals, "dt").withColumn("share_est", F.col("n") / F.col("total"))
+    totals = per_user.groupBy("dt").agg(F.sum("n").alias("total"))
+    shares = per_user.join(F.broadcast(totals), "dt").withColumn("share_est", F.col("n") / F.col("total"))
     return shares.where(F.col("share_est") >= share).select("dt", "uid", "share_est")
 
 

@@ -1,55 +1,71 @@
-"""Purchase propensity: which non-members are likely to buy membership.
+"""Purchase propensity: which non-members are likely to buy membership soon.
 
 Examples are (uid, event day) pairs of users who opened the order page that
-day. Features describe the day's behaviour; the label says whether the user
-completed a purchase at or after that day's first order-page visit. A
-logistic regression (Spark ML, trained across the cluster) learns on the
-earlier days and is checked on the later ones; every non-member is then
-scored on their most recent day with an order-page visit.
+day. The prediction is made at the end of the day: features describe the
+behaviour on it, and the label says whether the user bought on one of the
+`LABEL_DAYS` days after it. A logistic regression (Spark ML, trained across
+the cluster) learns on the earlier days and is checked on the later ones;
+every non-member is then scored on their most recent day with an order-page
+visit.
 """
 
+import logging
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viplens.functions.time import arrival_seconds, epoch_day
 from viplens.operators.members import non_members
-from viplens.plans.common import accepted_records, vip_users
-from viplens.schemas import ORDER_PAGE, PURCHASE
+from viplens.plans.common import accepted_records, log_table, vip_users
+from viplens.schemas import ORDER_PAGE, PURCHASE, VIDEO_START
+from viplens.session import checkpoint_root
 
 FEATURES = ["visits", "events", "video_starts", "engagements", "searches", "active_hours", "level"]
-# Share of days (the earliest) used for training; the rest measure accuracy.
+# Days after the prediction in which a purchase counts.
+LABEL_DAYS = 3
+# Share of examples (the earliest) used for training; the rest measure accuracy.
 TRAIN_SHARE = 0.75
 
+log = logging.getLogger(__name__)
+
 
 def user_days(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Per (uid, dt) with an order-page visit: behaviour features and the label."""
+    """Per (uid, dt) with an order-page visit: behaviour features and the label.
+
+    The label is null where the log ends before the days it looks at do.
+    """
     records = accepted_records(
         spark, tables_dir, tz, columns=["uid", "event_key", "event_time", "level", "dt"]
     )
-    days = records.groupBy("uid", "dt").agg(
-        F.count(F.when(F.col("event_key") == ORDER_PAGE, 1)).alias("visits"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_key") == "startVideo", 1)).alias("video_starts"),
-        F.count(F.when(F.col("event_key").isin("likeVideo", "shareVideo"), 1)).alias("engagements"),
-        F.count(F.when(F.col("event_key") == "search", 1)).alias("searches"),
-        F.countDistinct(F.floor(F.col("event_time") / 3600)).alias("active_hours"),
-        F.max("level").alias("level"),
-        F.min(F.when(F.col("event_key") == ORDER_PAGE, F.col("event_time"))).alias("first_visit"),
+    # Each purchase marks the days before it whose label it decides.
+    is_purchase = F.col("event_key") == PURCHASE
+    days_before = F.explode(F.when(is_purchase, F.sequence(F.lit(0), F.lit(LABEL_DAYS))).otherwise(F.array(F.lit(0))))
+    rows = records.withColumn("days_before", days_before).withColumn("dt", F.expr("date_sub(dt, days_before)"))
+    today = F.col("days_before") == 0
+
+    def count(condition):
+        return F.count(F.when(today & condition, 1))
+
+    days = rows.groupBy("uid", "dt").agg(
+        count(F.col("event_key") == ORDER_PAGE).alias("visits"),
+        count(~is_purchase).alias("events"),
+        count(F.col("event_key") == VIDEO_START).alias("video_starts"),
+        count(F.col("event_key").isin("likeVideo", "shareVideo")).alias("engagements"),
+        count(F.col("event_key") == "search").alias("searches"),
+        F.countDistinct(F.when(today, F.floor(F.col("event_time") / 3600))).alias("active_hours"),
+        F.max(F.when(today, F.col("level"))).alias("level"),
+        F.max((~today).cast("double")).alias("bought"),
     ).where(F.col("visits") > 0)
-    purchases = records.where(F.col("event_key") == PURCHASE).select(
-        "uid", F.col("event_time").alias("bought_at")
-    )
-    last_purchase = purchases.groupBy("uid").agg(F.max("bought_at").alias("last_bought"))
-    labelled = days.join(last_purchase, "uid", "left").withColumn(
-        "label",
-        F.when(F.col("last_bought") >= F.col("first_visit"), 1.0).otherwise(0.0),
-    )
-    return labelled.drop("last_bought")
+    last_arrival = log_table(spark, tables_dir).agg(F.max(arrival_seconds(F.col("timestamp")))).first()[0]
+    last_day = epoch_day(F.lit(last_arrival), tz)
+    known = F.date_add("dt", LABEL_DAYS) < last_day
+    return days.select("uid", "dt", *FEATURES, F.when(known, F.col("bought")).alias("label"))
 
 
 def _model():
@@ -59,40 +75,39 @@ def _model():
     return Pipeline(stages=[assembler, scaler, lr])
 
 
-def _split_day(examples: DataFrame):
-    """The first day not used for training (by the TRAIN_SHARE quantile of days)."""
-    return examples.select(F.percentile_approx(F.datediff("dt", F.lit("1970-01-01")), TRAIN_SHARE)).first()[0]
-
-
 def fit_propensity(examples: DataFrame):
-    """(fitted model, held-out area under ROC) trained on the earlier days."""
-    cut = _split_day(examples)
-    day_no = F.datediff("dt", F.lit("1970-01-01"))
-    train = examples.where(day_no < cut).fillna(0, subset=FEATURES)
-    test = examples.where(day_no >= cut).fillna(0, subset=FEATURES)
+    """(model, held-out area under ROC), trained on days whose label was known when the later days began.
+
+    Both are None if the log has too few days to learn from, and the area
+    is None if no later day has a known label.
+    """
+    labelled = examples.where(F.col("label").isNotNull())
+    day = F.unix_date("dt")
+    cut = labelled.select(F.percentile_approx(day, TRAIN_SHARE)).first()[0]
+    if cut is None:
+        return None, None
+    train = labelled.where(day + LABEL_DAYS < cut)
+    test = labelled.where(day >= cut)
+    if train.isEmpty():
+        return None, None
     model = _model().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    return model, auc
+    return model, BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
 def purchase_propensity_scores(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Per non-member uid: the latest day with an order-page visit, its features and score.
 
-    The per-user-day examples stay persisted for the returned frame's use;
-    callers done with the scores may `spark.catalog.clearCache()`.
+    Empty if the log has too few days to learn from. The held-out accuracy is logged.
     """
-    # The examples feed the split, the fit, the check and the scoring; keep
-    # them (one row per user and active day, spilling to disk if needed)
-    # instead of re-deriving them from the log four times.
-    examples = user_days(spark, tables_dir, tz).persist(StorageLevel.MEMORY_AND_DISK)
-    model, _ = fit_propensity(examples)
-    latest_day = examples.groupBy("uid").agg(F.max("dt").alias("dt"))
-    latest = examples.join(latest_day, ["uid", "dt"])
-    latest = non_members(latest, vip_users(spark, tables_dir)).fillna(0, subset=FEATURES)
-    scored = model.transform(latest)
-    return scored.select(
-        "uid",
-        "dt",
-        *FEATURES,
-        vector_to_array("probability")[1].alias("score"),
-    )
+    # The examples feed the split, the fit, the check and the scoring, so they
+    # are stored (one row per user and active day) instead of derived four times.
+    path = f"{checkpoint_root(spark)}/viplens/propensity-{uuid.uuid4().hex}"
+    user_days(spark, tables_dir, tz).write.parquet(path)
+    examples = spark.read.parquet(path)
+    model, area = fit_propensity(examples)
+    log.info("purchase propensity: held-out area under ROC %s", area)
+    latest = examples.groupBy("uid").agg(F.max_by(F.struct("dt", *FEATURES), "dt").alias("day")).select("uid", "day.*")
+    latest = non_members(latest, vip_users(spark, tables_dir))
+    if model is None:
+        return latest.withColumn("score", F.lit(None).cast("double")).limit(0)
+    return model.transform(latest).select("uid", "dt", *FEATURES, vector_to_array("probability")[1].alias("score"))

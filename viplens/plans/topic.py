@@ -50,12 +50,9 @@ def progress_of(records: DataFrame) -> DataFrame:
 def consumer_lag(spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC) -> DataFrame:
     """Per partition of the topic: stored position, log end and records not yet read.
 
-    Distinct offsets are reduced to per-partition counts in one aggregation
-    after the small stored-position table is attached by partition.
+    Only unread offsets are deduplicated; the end of the log is a plain maximum.
     """
-    positions = action_records(log_table(spark, tables_dir), topic).select(
-        "topic", "partition", "offset"
-    ).distinct()
+    positions = action_records(log_table(spark, tables_dir), topic).select("topic", "partition", "offset")
     stored = read_table(spark, tables_dir, "topic_offset").where(F.col("topic") == topic).select(
         F.col("part_id").alias("partition"), F.col("offset").alias("stored_offset")
     ).dropDuplicates(["partition"])
@@ -64,7 +61,7 @@ def consumer_lag(spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC
     return joined.groupBy("topic", "partition").agg(
         F.first("stored_offset", ignorenulls=True).alias("stored_offset"),
         (F.max("offset") + 1).alias("end_offset"),
-        F.count(F.when(unread, 1)).alias("lag"),
+        F.countDistinct(F.when(unread, F.col("offset"))).alias("lag"),
     )
 
 

@@ -18,6 +18,7 @@ UNKNOWN_REGION = "未知"
 # Event keys the jobs select on (compared as exact text).
 PURCHASE = "completeOrder"
 ORDER_PAGE = "enterOrderPage"
+VIDEO_START = "startVideo"
 
 # Kafka-style record columns of the landed log.
 LOG_SCHEMA = StructType(
@@ -75,6 +76,14 @@ VIP_USER_SCHEMA = StructType(
     ]
 )
 
+VIP_MEMBERSHIP_SCHEMA = StructType(
+    [
+        StructField("uid", StringType(), False),
+        StructField("started_at", TimestampType(), False),
+        StructField("ended_at", TimestampType(), True),
+    ]
+)
+
 TOPIC_OFFSET_SCHEMA = StructType(
     [
         StructField("topic", StringType(), False),
@@ -95,6 +104,7 @@ TABLE_SCHEMAS = {
     "action_log": LOG_SCHEMA,
     "ip_ranges": IP_RANGES_SCHEMA,
     "vip_user": VIP_USER_SCHEMA,
+    "vip_membership": VIP_MEMBERSHIP_SCHEMA,
     "topic_offset": TOPIC_OFFSET_SCHEMA,
     "vip_increment_analysis": DAILY_COUNTS_SCHEMA,
 }

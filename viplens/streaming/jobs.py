@@ -115,16 +115,16 @@ def finish(query: StreamingQuery) -> None:
 # ------------------------------------------------------------ query parts
 
 
-def parsed_stream(records: DataFrame, tz: str) -> DataFrame:
+def parsed_stream(records: DataFrame, tz: str, event_keys=None) -> DataFrame:
     """Parsed records (accepted and rejected) of the action topic, copies included."""
-    return cleanse.parse_records(action_records(records).select(*POSITION, "timestamp", "value"), tz)
+    return cleanse.parse_records(
+        action_records(records).select(*POSITION, "timestamp", "value"), tz, event_keys=event_keys
+    )
 
 
-def _accepted(records: DataFrame, tz: str, columns, event_key: str = None) -> DataFrame:
-    """Columns of the accepted records, of one kind of event if given, one per position."""
-    rows = cleanse.accepted(parsed_stream(records, tz))
-    if event_key:
-        rows = rows.where(F.col("event_key") == event_key)
+def _order_page_visits(records: DataFrame, columns) -> DataFrame:
+    """Columns of the accepted order-page visits, one per position."""
+    rows = cleanse.accepted(parsed_stream(records, "UTC", [ORDER_PAGE]))
     return distinct_positions(rows.select(*POSITION, *columns))
 
 
@@ -388,7 +388,7 @@ def start_potential_vips(
     spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD
 ) -> StreamingQuery:
     """Order-page alerts on event-time windows (20 s sliding by 5 s) for non-members."""
-    visits = _accepted(log_stream(spark, tables_dir, source), "UTC", ["uid", "event_ts"], ORDER_PAGE)
+    visits = _order_page_visits(log_stream(spark, tables_dir, source), ["uid", "event_ts"])
     return _start_alerts(spark, tables_dir, visits, F.col("event_ts"), folder, threshold, trigger)
 
 
@@ -409,7 +409,7 @@ def start_potential_vips_arrival(
     Each visit is timed by when its micro-batch runs, so a backlog that
     lands in one batch counts as simultaneous visits.
     """
-    visits = _accepted(log_stream(spark, tables_dir, source), "UTC", ["uid"], ORDER_PAGE)
+    visits = _order_page_visits(log_stream(spark, tables_dir, source), ["uid"])
     return _start_alerts(spark, tables_dir, visits, F.current_timestamp(), folder, threshold, trigger)
 
 
