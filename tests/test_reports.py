@@ -127,7 +127,7 @@ def eight_hours_later(spark, tmp_path_factory):
 ZONED = {
     daily.daily_new_vips: "dt region cnt",
     partial(daily.settled_daily_new_vips, as_of=T + 2 * DAY): "dt region cnt",
-    partial(daily.recent_daily_new_vips, as_of=T + 2 * DAY): "dt region cnt",
+    partial(daily.recent_daily_new_vips, as_of=T + DAY): "dt region cnt",
     daily.late_purchases: "offset dt lateness",
     daily.running_daily_counts: "dt region cnt total",
     daily.first_purchase_per_day: "dt uid offset",
@@ -145,7 +145,7 @@ ZONED = {
     insights.daily_region_event_counts: "dt region event_key cnt",
     behaviour.weekly_user_retention: "cohort_week weeks_later users",
     partial(membership.daily_member_balance, as_of=T + 8 * DAY): "dt members joined lapsed",
-    partial(membership.member_churn_signals, as_of=T + 8 * DAY): "week_start uid records",
+    partial(membership.member_churn_signals, as_of=T + 15 * DAY): "week_start uid records",
 }
 
 
