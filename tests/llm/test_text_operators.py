@@ -178,3 +178,29 @@ def test_jobs_return_checksums(spark, sf0001):
     for r in secrets_in_documents(spark, sf0001).collect():
         spans = [s for s in r["spans"].split(",") if re.match("assign|access|hex", s)]
         assert r["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+
+
+def test_repeated_rows_and_null_keys(spark):
+    other = " ".join(f"v{i}" for i in range(99))
+    rows = [(1, BASE), (1, BASE), (2, other), (2, other), (3, other + " end"), (None, BASE), (None, "alone\n" + other)]
+    docs = spark.createDataFrame([(*r, "s", 0) for r in rows], "doc_id long, text string, source string, row int")
+
+    cleaned = line_dedup.drop_repeated_lines(docs, min_docs=3).collect()
+    kept = Counter((r["doc_id"], r["n_dropped"], r["kept"]) for r in cleaned)
+    assert kept[1, 1, ""] == 2 and kept[2, 1, ""] == 2 and kept[3, 0, other + " end"] == 1
+    assert kept[None, 0, BASE] == 1 and len(cleaned) == len(rows)
+
+    items = spark.createDataFrame([(7, BASE)], "item_id long, text string")
+    found = decontaminate.benchmark_overlap(docs, items).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["n_hit"], *r["items"]) for r in found) == Counter(
+        [(1, 15, 15, "7"), (2, 99, 0), (3, 100, 0), (None, 15, 15, "7"), (None, 100, 0)]
+    )
+
+    groups = near_duplicates.jaccard_groups(docs).collect()
+    assert Counter((r["doc_id"], r["component_id"], r["n_links"]) for r in groups) == Counter(
+        [(1, 1, 2), (1, 1, 2), (2, 2, 2), (2, 2, 2), (3, 2, 2), (None, 1, 2), (None, None, 0)]
+    )
+
+    taken = mixing.mixed(docs)
+    assert taken.columns == docs.columns
+    assert Counter(map(tuple, taken.collect())) == Counter(map(tuple, docs.collect()))

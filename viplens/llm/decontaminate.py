@@ -68,9 +68,14 @@ def benchmark_overlap(
     occurs. A word in several windows counts once. Every document is returned;
     null and empty texts have no words. Items without words match nothing.
     Item ids may repeat, and null ids are left out of `items` though their
-    windows count. Document keys must be unique.
+    windows count. Rows that repeat a key and text give one row; keys may be
+    null or have several texts.
     """
-    docs = docs.select(F.col(key).alias("key"), words_of(F.col(text)).alias("words"))
+    # A document is told by its key and a hash of its text.
+    docs = docs.select(
+        F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("key"),
+        words_of(F.col(text)).alias("words"),
+    )
     windows = settled(item_windows(items, width, item, item_text))
     prefixes = settled(_rarest_first(windows, docs))
 
@@ -116,8 +121,8 @@ def benchmark_overlap(
         .groupBy("key")
         .agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
     )
-    return counts.join(matched, "key", "left").select(
-        F.col("key").alias(key),
+    return counts.join(matched.withColumnRenamed("key", "same"), F.col("key").eqNullSafe(F.col("same")), "left").select(
+        F.col("key.key").alias(key),
         "n_words",
         merged["hit"].cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

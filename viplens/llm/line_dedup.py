@@ -79,8 +79,10 @@ def drop_repeated_lines(
     Lines are compared without outer white space and ASCII case. All their
     occurrences go; the others stay in order, joined by line feeds. Empty lines
     are never dropped. A null text counts as one empty line. The documents are
-    added in `batches` parts, by hash of the key, before any is cleaned. Keys
-    must be unique; an empty table gives an empty result.
+    added in `batches` parts, by hash of the key, before any is cleaned.
+    Repeated rows count as documents of their own and are cleaned alike.
+    Different texts need different keys; one with a null key counts but keeps
+    its lines. An empty table gives an empty result.
     """
     keys = settled(
         docs.select(
@@ -97,7 +99,7 @@ def drop_repeated_lines(
         keys.select("key", F.posexplode("lines").alias("place", "line"))
         .join(repeated, "line")
         .groupBy("key")
-        .agg(F.collect_list("place").alias("dropped"))
+        .agg(F.collect_set("place").alias("dropped"))
     )
     lines = F.col("lines_")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))

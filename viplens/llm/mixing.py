@@ -49,36 +49,28 @@ def cyclic_weight(place: int) -> int:
     return place % 3 + 1
 
 
-def mix(
-    docs: DataFrame,
-    weight=cyclic_weight,
-    max_epochs: int = MAX_EPOCHS,
-    seed: int = 0,
-    key: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-) -> DataFrame:
-    """How often the mix takes each document: key, size, source_size, target, repeats.
+def measured(docs: DataFrame, seed: int, key: str, text: str, source: str) -> DataFrame:
+    """What the mix needs of each document: row (all its columns), key, source, size, draw."""
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.col(key).alias("key"),
+        F.col(source).cast("string").alias("source"),
+        word_count(F.col(text)).alias("size"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(DRAWS)).alias("draw"),
+    )
 
-    `weight` maps a source's place to its weight; sources are in order of code
-    point, null last. `size` counts words. The repeats bring the words taken
-    from a source as near to its `target` as a seeded sample and one
-    best-fitting document can. Documents without words have size 0 and change
-    no sum. The driver holds one row for each source.
+
+def sampling_plan(rows: DataFrame, weight, max_epochs: int) -> DataFrame:
+    """How each source is repeated and sampled, one row for each.
+
+    All its documents are taken `whole` times. Those with a draw up to
+    `last_draw`, and the one whose key is `extra`, are taken once more.
     """
-    rows = settled(
-        docs.select(
-            F.col(key).alias("key"),
-            F.col(source).cast("string").alias("source"),
-            word_count(F.col(text)).alias("size"),
-            F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(DRAWS)).alias("draw"),
-        )
-    )
     sources = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in sources]
     targets = water_fill(sizes, [weight(i) for i in range(len(sources))], max_epochs)
-    plan = docs.sparkSession.createDataFrame(
+    plan = rows.sparkSession.createDataFrame(
         [
             (i, r["source"], n, t, int(t // n) if n else 0, t % n if n else 0.0)
             for i, (r, n, t) in enumerate(zip(sources, sizes, targets, strict=True))
@@ -89,38 +81,74 @@ def mix(
 
     # The sample takes whole draws while they fit, then one more document.
     up_to = Window.partitionBy("place").orderBy("draw")
-    drawn = (
+    fits = F.col("taken") <= F.col("part")
+    drawn = settled(
         rows.groupBy("place", "part", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn("taken", F.sum("size").over(up_to))
         .groupBy("place", "part")
         .agg(
-            F.coalesce(F.max(F.when(F.col("taken") <= F.col("part"), F.col("draw"))), F.lit(-1)).alias("last_draw"),
-            F.coalesce(F.max(F.when(F.col("taken") <= F.col("part"), F.col("taken"))), F.lit(0)).alias("taken"),
+            F.coalesce(F.max(F.when(fits, F.col("draw"))), F.lit(-1)).alias("last_draw"),
+            F.coalesce(F.max(F.when(fits, F.col("taken"))), F.lit(0)).alias("taken"),
         )
         .select("place", "last_draw", (F.col("part") - F.col("taken")).alias("lack"))
     )
-    rows = rows.join(F.broadcast(settled(drawn)), "place")
     off = F.abs(F.col("size") - F.col("lack"))
     extra = (
-        rows.where((F.col("draw") > F.col("last_draw")) & (off < F.col("lack")))
+        rows.join(F.broadcast(drawn), "place")
+        .where((F.col("draw") > F.col("last_draw")) & (off < F.col("lack")) & F.col("key").isNotNull())
         .groupBy("place")
         .agg(F.min(F.struct(off, "key"))["key"].alias("extra"))
     )
-    sampled = (F.col("draw") <= F.col("last_draw")) | F.col("key").eqNullSafe(F.col("extra"))
-    return rows.join(F.broadcast(settled(extra)), "place", "left").select(
-        F.col("key").alias(key),
-        "size",
-        "source_size",
-        "target",
-        (F.col("whole") + sampled.cast("int")).alias("repeats"),
+    return settled(plan.join(drawn, "place").join(extra, "place", "left").drop("place", "part", "lack"))
+
+
+def with_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the plan of its source to each row, and `repeats`: how often the mix takes it."""
+    sampled = (F.col("draw") <= F.col("last_draw")) | (F.col("key") == F.col("extra"))
+    return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).withColumn(
+        "repeats", F.col("whole") + F.coalesce(sampled, F.lit(False)).cast("int")
     )
 
 
-def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, each row as often as it is taken, in their own columns."""
-    taken = mix(docs, key=key, **options).where("repeats > 0").select(F.col(key).alias("key_"), "repeats")
-    copies = docs.join(taken, F.col(key) == F.col("key_"))
-    return copies.withColumn("copy_", F.explode(F.sequence(F.lit(1), "repeats"))).select(
-        [copies[c] for c in docs.columns]
+def mix(
+    docs: DataFrame,
+    weight=cyclic_weight,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """How often the mix takes each document: key, size, source_size, target, repeats.
+
+    `weight` maps a source's place to its weight; sources are in order of code
+    point, null last. `size` counts words. The repeats bring the words taken
+    from a source as near to its `target` as a seeded sample and one
+    best-fitting document can. Documents without words have size 0 and change
+    no sum. Repeated rows are taken equally often, and rows with a null key are
+    sampled like others. The driver holds one row for each source.
+    """
+    rows = settled(measured(docs, seed, key, text, source).drop("row"))
+    return with_repeats(rows, sampling_plan(rows, weight, max_epochs)).select(
+        F.col("key").alias(key), "size", "source_size", "target", "repeats"
     )
+
+
+def mixed(
+    docs: DataFrame,
+    weight=cyclic_weight,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """The documents of the mix, each row as often as `mix` takes it, in their own columns.
+
+    The documents are not shuffled: they meet the plan in a broadcast.
+    """
+    rows = measured(docs, seed, key, text, source)
+    plan = sampling_plan(settled(rows.drop("row")), weight, max_epochs)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
+    return with_repeats(rows, plan).select("row", copies).select("row.*")

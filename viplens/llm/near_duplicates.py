@@ -54,6 +54,8 @@ def block_links(table: pa.Table, percent: int) -> pa.Table:
     documents it links with.
     """
     table = table.sort_by("row").combine_chunks()
+    rows = table["row"].to_pylist()
+    table = table.filter(pa.array([a != b for a, b in zip(rows, [None, *rows[:-1]], strict=True)])).combine_chunks()
     size = table["shingles"].combine_chunks().value_lengths().to_numpy()
     row = np.repeat(np.arange(len(size)), size)
     _, column, seen = np.unique(
@@ -96,7 +98,8 @@ def jaccard_groups(
     key that links reach, `n_links` the number of documents linked with
     directly. A text of fewer words is one shingle; null, empty and blank texts
     have none and link with nothing. No link is lost, and copies are counted,
-    not paired. Keys must be unique and not null.
+    not paired. Repeated rows are copies of each other. Different texts need
+    different keys; one with a null key links only with its copies.
     """
     kind = docs.schema[key].dataType.simpleString()
     spare = F.expr(f"n * {100 - percent} div 100")
