@@ -31,6 +31,16 @@ def test_toxic_texts_score_high(spark):
     assert {r["score"] for r in none} == {0.0}
 
 
+def test_toxic_words_may_begin_like_ordinary_ones(spark):
+    # Made-up texts: the toxic word and many ordinary ones begin alike.
+    rows = [(i, t.replace("vilewart", "stonefool").replace("grumble", "green"), k) for i, t, k in invented(600, 4)]
+    rows = [(i, f"{t} stonewall stonework greenhouse", k) for i, t, k in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity(docs.drop("toxic"), docs.where("doc_id % 2 = 0").select("doc_id", "toxic"))
+    found = {r["doc_id"]: r["score"] >= 0.7 for r in scores.collect()}
+    assert sum(found[i] == bool(k) for i, _, k in rows if i % 2) > 0.98 * 300
+
+
 def test_kneser_ney_gives_distributions():
     counts = np.random.default_rng(0).poisson(0.3, [quality.SYMBOLS] * 3)
     assert np.allclose(quality.kneser_ney(counts).sum(-1), 1)

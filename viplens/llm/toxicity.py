@@ -9,7 +9,8 @@ are averaged over a text's words, so that long and short texts compare, and a
 logistic curve fitted on texts that the models have not seen turns the averages
 into a score.
 
-Expressions are words by their first `HEAD` bytes, which joins inflections.
+Expressions are whole words. A word that few training texts have counts by its
+beginning instead, which joins inflections and compounds.
 """
 
 import numpy as np
@@ -22,11 +23,8 @@ from pyspark.sql import functions as F
 from viplens.llm.frames import in_batches, settled, small_side
 from viplens.llm.shingles import LETTER_CODES, word_hashes
 
-HEAD = 5
-
-# Expressions are counted in 2**SLOT_BITS slots by hash, so a model has the
-# same size for any corpus: 4 MB.
-SLOT_BITS = 20
+# Bytes of a word that count, from the whole word to ever shorter beginnings.
+HEADS = (None, 8, 5)
 
 # Texts taken off each count: expressions in fewer texts of a class are rare.
 DISCOUNT = 3
@@ -39,41 +37,73 @@ FLOORS = (1.0, 2.0)
 CURVE_SHARE = 4
 
 
-def expressions(texts: pa.Array):
-    """Yield the slots of each text's expressions."""
-    for words in word_hashes(texts, LETTER_CODES, HEAD):
-        yield (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def count_expressions(texts: DataFrame) -> np.ndarray:
-    """For ordinary (0) and toxic (1) texts, how many have an expression of each slot.
+def count_expressions(texts: DataFrame) -> DataFrame:
+    """How many ordinary and toxic texts have each expression: head, word, ordinary, toxic.
 
-    `texts` has the columns text and toxic (int).
+    `texts` has the columns text and toxic (int). `head` is a place in `HEADS`.
     """
+    names = ["head", "word", "ordinary", "toxic"]
 
     def counted(batches):
-        counts = np.zeros((2, 1 << SLOT_BITS), np.int64)
         for batch in batches:
-            for slots, toxic in zip(expressions(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                counts[toxic, np.unique(slots)] += 1
-        slot = np.flatnonzero(counts.any(0))
-        yield pa.record_batch([pa.array(slot), *map(pa.array, counts[:, slot])], names=["slot", "ordinary", "toxic"])
+            toxic = batch.column(1).to_numpy(zero_copy_only=False)
+            for head, length in enumerate(HEADS):
+                found = [np.unique(words) for words in word_hashes(batch.column(0), LETTER_CODES, length)]
+                of = np.repeat(toxic, [len(words) for words in found])
+                words, place = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
+                counts = [np.bincount(place[of == kind], minlength=len(words)) for kind in (0, 1)]
+                columns = [np.full(len(words), head, np.int32), words.view(np.int64), *counts]
+                yield pa.record_batch([pa.array(c) for c in columns], names=names)
+
+    partial = in_batches(texts.select("text", "toxic"), counted, "head int, word long, ordinary long, toxic long")
+    return partial.groupBy("head", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def log_ratios(counts: DataFrame, texts: DataFrame) -> list:
+    """For each of `HEADS`, the expressions that are not rare and their log-likelihood ratios.
 
-    partial = in_batches(texts.select("text", "toxic"), counted, "slot long, ordinary long, toxic long")
-    total = partial.groupBy("slot").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    total, counts = total.toPandas(), np.zeros((2, 1 << SLOT_BITS))
-    counts[:, total["slot"]] = total[["ordinary", "toxic"]].T
-    return counts
+    The ratio is the log of how much likelier an expression is in toxic than in
+    ordinary texts. `texts` has, for each head, the sums over all expressions.
+    """
+    counts, models = counts.toPandas(), []
+    for head in range(len(HEADS)):
+        own = counts[counts["head"] == head]
+        words = own["word"].to_numpy(np.int64).view(np.uint64)
+        order, total = np.argsort(words), texts.loc[head]
+        shared = (own["ordinary"] + own["toxic"]) / (total["ordinary"] + total["toxic"])
+        ordinary, toxic = (
+            np.log((np.maximum(own[kind] - DISCOUNT, 0) + total[f"{kind}_freed"] * shared) / total[kind])
+            for kind in ("ordinary", "toxic")
+        )
+        models.append((words[order], (toxic - ordinary).to_numpy(np.float32)[order]))
+    return models
+
+
+def learned(texts: DataFrame) -> list | None:
+    """The models of `log_ratios` for labelled texts, or None if a class has no words."""
+    counts = settled(count_expressions(texts))
+    kinds = ("ordinary", "toxic")
+    sums = counts.groupBy("head").agg(
+        *(F.sum(kind).alias(kind) for kind in kinds),
+        *(F.sum(F.least(kind, F.lit(DISCOUNT))).alias(f"{kind}_freed") for kind in kinds),
+    )
+    sums = sums.toPandas().set_index("head")
+    if not len(sums) or not sums.to_numpy().all():
+        return None
+    return log_ratios(counts.where(F.greatest(*kinds) > DISCOUNT), sums)
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """For each slot, the log of how much likelier it is in toxic than in ordinary texts."""
-    shared = counts.sum(0) + 0.5
-    shared /= shared.sum()
-    freed = np.minimum(counts, DISCOUNT)
-    seen = counts.sum(1, keepdims=True)
-    ordinary, toxic = np.log((counts - freed + freed.sum(1, keepdims=True) * shared) / seen)
-    return (toxic - ordinary).astype(np.float32)
+def word_ratios(texts: pa.Array, models: list):
+    """Yield the log-likelihood ratios of each text's words; 0 if all beginnings of a word are rare."""
+    for heads in zip(*(word_hashes(texts, LETTER_CODES, length) for length in HEADS), strict=True):
+        ratios, open_ = np.zeros(len(heads[0]), np.float32), np.arange(len(heads[0]))
+        for words, (known, values) in zip(heads, models, strict=True):
+            if len(known):
+                place = np.minimum(np.searchsorted(known, words[open_]), len(known) - 1)
+                found = known[place] == words[open_]
+                ratios[open_[found]] = values[place[found]]
+                open_ = open_[~found]
+        yield ratios
 
 
 def toxicity(
@@ -92,16 +122,16 @@ def toxicity(
     )
     labelled = docs.join(small_side(labels), "key")
     for_curve = F.pmod(F.xxhash64("key"), F.lit(CURVE_SHARE)) == 0
-    counts = count_expressions(labelled.where(~for_curve))
-    if not counts.any(1).all():
+    models = learned(labelled.where(~for_curve))
+    if not models:
         return docs.select(F.col("key").alias(key), F.lit(0.0).alias("score"))
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(counts))
+    models = docs.sparkSession.sparkContext.broadcast(models)
 
     def evidence(batches):
         for batch in batches:
             above = [
-                [float(np.maximum(ratios.value[slots] - floor, 0).sum() / max(len(slots), 1)) for floor in FLOORS]
-                for slots in expressions(batch.column(0))
+                [float(np.maximum(ratios - floor, 0).sum() / max(len(ratios), 1)) for floor in FLOORS]
+                for ratios in word_ratios(batch.column(0), models.value)
             ]
             yield pa.record_batch([*batch.columns[1:], pa.array(above, pa.list_(pa.float64()))], names=names)
 
