@@ -29,8 +29,8 @@ HEADS = (None, 8, 5)
 # Texts taken off each count: expressions in fewer texts of a class are rare.
 DISCOUNT = 3
 
-# A word counts by how far its log-likelihood ratio exceeds each of these, so
-# many ordinary words do not hide a few clearly toxic ones.
+# Besides its log-likelihood ratio, a word counts by how far that exceeds each of
+# these, so many ordinary words do not hide a few clearly toxic ones.
 FLOORS = (1.0, 2.0)
 
 # One of so many training texts is kept from the models, to fit the curve.
@@ -129,28 +129,28 @@ def toxicity(
 
     def evidence(batches):
         for batch in batches:
-            above = [
-                [float(np.maximum(ratios - floor, 0).sum() / max(len(ratios), 1)) for floor in FLOORS]
+            found = [
+                [float(x.sum() / max(len(ratios), 1)) for x in (ratios, *(np.maximum(ratios - f, 0) for f in FLOORS))]
                 for ratios in word_ratios(batch.column(0), models.value)
             ]
-            yield pa.record_batch([*batch.columns[1:], pa.array(above, pa.list_(pa.float64()))], names=names)
+            yield pa.record_batch([*batch.columns[1:], pa.array(found, pa.list_(pa.float64()))], names=names)
 
-    kind, names = docs.schema["key"].dataType.simpleString(), ["key", "toxic", "above"]
+    kind, names = docs.schema["key"].dataType.simpleString(), ["key", "toxic", "evidence"]
     seen = settled(
         in_batches(
             labelled.where(for_curve).select("text", "key", "toxic"),
             evidence,
-            f"key {kind}, toxic int, above array<double>",
+            f"key {kind}, toxic int, evidence array<double>",
         )
     )
     if seen.select("toxic").distinct().count() < 2:
         return docs.select(F.col("key").alias(key), F.lit(0.0).alias("score"))
     curve = LogisticRegression(labelCol="toxic", featuresCol="features").fit(
-        seen.withColumn("features", array_to_vector("above"))
+        seen.withColumn("features", array_to_vector("evidence"))
     )
-    names = ["key", "above"]
-    found = in_batches(docs.select("text", "key"), evidence, f"key {kind}, above array<double>")
+    names = ["key", "evidence"]
+    found = in_batches(docs.select("text", "key"), evidence, f"key {kind}, evidence array<double>")
     margin = F.lit(float(curve.intercept))
     for i, weight in enumerate(curve.coefficients.toArray()):
-        margin = margin + F.col("above")[i] * float(weight)
+        margin = margin + F.col("evidence")[i] * float(weight)
     return found.select(F.col("key").alias(key), (1 / (1 + F.exp(-margin))).alias("score"))
