@@ -81,8 +81,8 @@ def benchmark_overlap(
 
     # An empty word ends every document. It matches the end mark, so that each
     # document yields a row that tells its length.
-    end_mark = docs.sparkSession.createDataFrame(
-        [(None, "", 0)], "window array<string>, word string, place int"
+    end_mark = docs.sparkSession.range(1).select(
+        F.lit(None).cast("array<string>").alias("window"), F.lit("").alias("word"), F.lit(0).alias("place")
     )
     ended = docs.select("key", "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "word"))
     start = F.col("at") - F.col("place")

@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viplens.session import checkpoint_root
@@ -13,6 +13,17 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # some tens of bytes a row this stays well under 100 MB.
 BROADCAST_ROWS = 1_000_000
 
+# Bytes of rows that an operator in Python holds at a time.
+BATCH_BYTES = 4 << 20
+
+
+def free_name(name: str, frame: DataFrame) -> str:
+    """The name, with underscores added until no column of the frame has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
 
 def settled(frame: DataFrame) -> DataFrame:
     """The frame stored in the shared checkpoint folder, so that it is computed once.
@@ -34,14 +45,22 @@ def small_side(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
 
 
+def portions(batches):
+    """The same rows in Arrow batches of at most some megabytes; a larger row is on its own."""
+    for batch in batches:
+        step = max(batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1), 1)
+        for first in range(0, batch.num_rows, step):
+            yield batch.slice(first, step)
+
+
 def in_batches(frame: DataFrame, work, schema: str) -> DataFrame:
-    """`mapInArrow`, with this package's folder on the Python path of the tasks.
+    """`mapInArrow` in small batches, with this package's folder on the Python path of the tasks.
 
     On a cluster whose machines lack that folder, ship the package with the job.
     """
     folder = str(Path(__file__).resolve().parents[2])
     frame.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", folder)
-    return frame.mapInArrow(work, schema)
+    return frame.mapInArrow(lambda batches: work(portions(batches)), schema)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -54,3 +73,14 @@ def ascii_lower(text: Column) -> Column:
     return F.when(other_upper, F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())).otherwise(
         F.lower(text)
     )
+
+
+def complete_vector(v: Column) -> Column:
+    """True for an array that is not null and holds only finite components."""
+    return v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

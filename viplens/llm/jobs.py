@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of tables, one function `(spark, tables_dir)` for each.
 
 They read `documents` (doc_id, text, lang, source), `labels` (doc_id, quality,
-toxic), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding), and
+toxic), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label), and
 return compact rows: sizes, places and checksums instead of texts.
 """
 
@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viplens.llm import decontaminate, line_dedup, mixing, near_duplicates, neighbours, quality
-from viplens.llm import secret_scan, shards, token_count, toxicity
+from viplens.llm import decontaminate, line_dedup, middle_fill, mixing, near_duplicates, neighbours, quality
+from viplens.llm import secret_scan, shards, token_count, toxicity, vector_codes, vector_duplicates
+from viplens.llm.frames import settled, small_side
 from viplens.sources.tables import read_table
 
 SHARDS = 40
@@ -116,3 +117,40 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates.jaccard_groups(read_table(spark, tables_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors as eight-part codes, with their error, that of their label, and a checksum of the codebooks."""
+    codes, books = vector_codes.encode(read_table(spark, tables_dir, "embeddings"))
+    numbers = "" if books is None else ",".join(map(str, books.reshape(-1)))
+    codes = settled(codes)
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    hexadecimal = F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0"))
+    return codes.join(small_side(settled(by_label)), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.array_join(hexadecimal, "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"),
+    )
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their middle moved to the end, as checksums, also of the texts restored from them."""
+    filled = middle_fill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    text = middle_fill.restored(F.col("output"), F.col("form"))
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.98 or more; the first of each is kept."""
+    found = vector_duplicates.near_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -7,6 +7,7 @@ limit. Whole repetitions then take every document; the fraction that is left
 takes a seeded sample of them.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,18 +71,20 @@ def sampling_plan(rows: DataFrame, weight, max_epochs: int) -> DataFrame:
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in sources]
     targets = water_fill(sizes, [weight(i) for i in range(len(sources))], max_epochs)
-    plan = rows.sparkSession.createDataFrame(
-        [
-            (i, r["source"], n, t, int(t // n) if n else 0, t % n if n else 0.0)
-            for i, (r, n, t) in enumerate(zip(sources, sizes, targets, strict=True))
-        ],
-        "place int, name string, source_size long, target double, whole int, part double",
-    )
+    columns = {
+        "place": pa.array(range(len(sources)), pa.int32()),
+        "name": pa.array([r["source"] for r in sources], pa.string()),
+        "source_size": pa.array(sizes, pa.int64()),
+        "target": pa.array(targets, pa.float64()),
+        "whole": pa.array([int(t // n) if n else 0 for n, t in zip(sizes, targets, strict=True)], pa.int32()),
+        "part": pa.array([t % n if n else 0.0 for n, t in zip(sizes, targets, strict=True)], pa.float64()),
+    }
+    plan = rows.sparkSession.createDataFrame(pa.table(columns))
     rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
 
     # The sample takes whole draws while they fit, then one more document.
     up_to = Window.partitionBy("place").orderBy("draw")
-    fits = F.col("taken") <= F.col("part")
+    fits = (F.col("taken") <= F.col("part")) & (F.col("part") > 0)
     drawn = settled(
         rows.groupBy("place", "part", "draw")
         .agg(F.sum("size").alias("size"))

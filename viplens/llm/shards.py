@@ -9,10 +9,11 @@ fraction, so the list to pack has a bounded length at any corpus size.
 
 from bisect import bisect_left, insort
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import settled
+from viplens.llm.frames import free_name, settled
 
 # Bytes that storing a document takes besides its text.
 ROW_OVERHEAD = 16
@@ -82,33 +83,36 @@ def with_shard(docs: DataFrame, shards: int, text: str = "text", parcels: int =
     meet the packing plan, at most two rows for each parcel, in a broadcast.
     """
     spark, group = docs.sparkSession, F.xxhash64(text)
-    parcel = F.pmod(F.col("group_"), F.lit(shards * parcels))
+    group_, parcel_, own_ = (free_name(n, docs) for n in ("group_", "parcel_", "own_"))
+    parcel = F.pmod(group, F.lit(shards * parcels))
     groups = settled(
-        docs.groupBy(group.alias("group_")).agg(F.sum(stored_size(F.col(text))).alias("size_"))
+        docs.groupBy(group.alias("group")).agg(F.sum(stored_size(F.col(text))).alias("size"))
     )
-    total = groups.agg(F.sum("size_")).first()[0] or 0
-    is_large = F.col("size_") * (shards * parcels) > total
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    is_large = F.col("size") * (shards * parcels) > total
     pieces = (
-        groups.groupBy(is_large.alias("large"), F.when(is_large, F.col("group_")).otherwise(parcel).alias("key"))
-        .agg(F.sum("size_").alias("size"))
+        groups.withColumn("parcel", F.pmod("group", F.lit(shards * parcels)))
+        .groupBy(is_large.alias("large"), F.when(is_large, F.col("group")).otherwise(F.col("parcel")).alias("key"))
+        .agg(F.sum("size").alias("size"))
         .orderBy("large", "key")
         .collect()
     )
-    plan = [
-        (p["large"], p["key"], b)
-        for p, b in zip(pieces, pack_evenly([p["size"] for p in pieces], shards), strict=True)
-    ]
-    plan = spark.createDataFrame(plan, "large_ boolean, key_ long, shard int")
-    of_group = plan.where("large_").select(F.col("key_").alias("group_"), F.col("shard").alias("own_"))
-    of_parcel = plan.where("not large_").select(F.col("key_").alias("parcel_"), "shard")
+    columns = {
+        "large_": pa.array([p["large"] for p in pieces], pa.bool_()),
+        "key_": pa.array([p["key"] for p in pieces], pa.int64()),
+        "shard": pa.array(pack_evenly([p["size"] for p in pieces], shards), pa.int32()),
+    }
+    plan = spark.createDataFrame(pa.table(columns))
+    of_group = plan.where("large_").select(F.col("key_").alias(group_), F.col("shard").alias(own_))
+    of_parcel = plan.where("not large_").select(F.col("key_").alias(parcel_), "shard")
     return (
         docs.drop("shard")
-        .withColumn("group_", group)
-        .withColumn("parcel_", parcel)
-        .join(F.broadcast(of_group), "group_", "left")
-        .join(F.broadcast(of_parcel), "parcel_", "left")
-        .withColumn("shard", F.coalesce("own_", "shard"))
-        .drop("group_", "parcel_", "own_")
+        .withColumn(group_, group)
+        .withColumn(parcel_, parcel)
+        .join(F.broadcast(of_group), group_, "left")
+        .join(F.broadcast(of_parcel), parcel_, "left")
+        .withColumn("shard", F.coalesce(own_, "shard"))
+        .drop(group_, parcel_, own_)
     )
 
 
