@@ -1,6 +1,5 @@
 """Session settings and the shared checkpoint folder."""
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,17 +38,15 @@ def local_session(app: str = "viplens", cores: int = 8, shuffle_partitions: int
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: `spark.checkpoint.dir`.
 
-    On a cluster this must be set to shared storage. Only a local-mode
-    session without the setting gets a fresh private folder, which is then
-    recorded in the session so later jobs reuse it.
+    On a cluster this must be set to shared storage when the session starts,
+    or by `SparkContext.setCheckpointDir`. Only a local session without either
+    gets a fresh private folder, which its later jobs use as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-    root = tempfile.mkdtemp(prefix="viplens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="viplens-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
