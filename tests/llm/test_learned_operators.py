@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from viplens.llm import neighbours, quality, toxicity
 
@@ -81,3 +82,16 @@ def test_neighbours_reach_recall_and_break_ties_by_key(spark):
     assert hits / (20 * len(found)) >= 0.9
     assert found[60] == [i for i in range(0, 63, 3) if i != 60]
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_large_file_is_cut_by_footrule():
+    draw = np.random.default_rng(6)
+    vectors, pivots = draw.normal(size=(5000, 8)), draw.normal(size=(60, 8))
+    order = np.argsort(-(vectors @ pivots.T), 1).astype(np.int32)
+    table = pa.table({"id": np.arange(5000), "v": list(vectors), "pivots": list(order)})
+    found = neighbours.search_file(table, table.slice(0, 50), 21, 60).to_pandas()
+    hits = 0
+    for query, rows in found.groupby("query"):
+        assert len(rows) == 21
+        hits += len(set(np.argsort(-(vectors @ vectors[query]))[:21]) & set(rows["id"]))
+    assert 0.95 < hits / (21 * 50) < 1

@@ -13,16 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import in_batches, settled
+from viplens.llm.frames import complete_vector, in_batches, settled
 
-# Pivots, and of a vector's nearest ones: those that describe it, whose files
-# it is posted in, and whose files a query looks into. On vectors without
-# clusters this finds 19 of 20 neighbours. More pivots make files shorter and
-# queries faster, but find fewer.
-PIVOTS, ORDERED, POSTED, PROBED = 128, 20, 6, 20
+# Pivots for each square root of the number of vectors: files then grow no
+# faster than that root, and a query looks at a smaller share of a larger table.
+PIVOTS_PER_ROOT = 4
 
-# In each file, so many vectors for every neighbour wanted are reranked.
-RERANKED = 40
+# Of a vector's nearest pivots: those that describe it, whose files it is posted
+# in, and whose files a query looks into. On vectors without clusters this finds
+# over nine tenths of the neighbours, from thousands of vectors to 400,000.
+ORDERED, POSTED, PROBED = 128, 8, 64
+
+# Share of each file that is reranked, and least number for every neighbour wanted.
+RERANKED, LEAST_RERANKED = 1 / 3, 10
 
 # Vectors of a file that one task searches; larger files are cut by hash.
 FILE_ROWS = 20_000
@@ -30,10 +33,9 @@ FILE_ROWS = 20_000
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """The vectors (id, v) that are not null or zero and have only finite components."""
-    v = F.col("v")
-    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v")).where(
-        v.isNotNull() & finite & F.exists(v, lambda x: x != 0)
+    v = F.col("v").cast("array<double>")
+    return vectors.select(F.col(key).alias("id"), F.col(vector).alias("v")).where(
+        complete_vector(v) & F.exists(v, lambda x: x != 0)
     )
 
 
@@ -47,16 +49,18 @@ def search_file(vectors: pa.Table, queries: pa.Table, wanted: int, pivots: int)
     """The best `wanted` vectors of one file for each query, reranked by inner product."""
     found = {"query": [], "id": [], "score": []}
     if len(vectors) and len(queries):
-        ids, v, order = vectors["id"].to_numpy(), matrix(vectors["v"]), matrix(vectors["pivots"])
-        place = np.full((len(ids), pivots), ORDERED, np.int16)
-        np.put_along_axis(place, order, np.arange(order.shape[1], dtype=np.int16), 1)
+        ids, v, order = vectors["id"].to_numpy(), matrix(vectors["v"]).astype(float), matrix(vectors["pivots"])
+        places = np.arange(order.shape[1], dtype=np.int16)
+        reranked = max(int(len(ids) * RERANKED), wanted * LEAST_RERANKED)
         for query, q, near in zip(
-            queries["id"].to_numpy(), matrix(queries["v"]), matrix(queries["pivots"]), strict=True
+            queries["id"].to_numpy(), matrix(queries["v"]).astype(float), matrix(queries["pivots"]), strict=True
         ):
             rows = np.arange(len(ids))
-            if len(ids) > wanted * RERANKED:
-                footrule = np.abs(place[:, near] - np.arange(len(near), dtype=np.int16)).sum(1)
-                rows = np.argpartition(footrule, wanted * RERANKED)[: wanted * RERANKED]
+            if len(ids) > reranked:
+                place = np.full(pivots, len(places), np.int16)
+                place[near] = places
+                footrule = np.abs(place[order] - places).sum(1, dtype=np.int32)
+                rows = np.argpartition(footrule, reranked)[:reranked]
             score = (v[rows] * q).sum(1)
             best = np.lexsort((ids[rows], -score))[:wanted]
             found["query"].append(np.full(len(best), query))
@@ -73,9 +77,10 @@ def nearest(
 
     A query is not its own neighbour. Equal scores go by smaller key. Vectors
     that are null or zero or have null or non-finite components neither search
-    nor are found. All vectors must have the same length and integer keys. The
-    search is approximate: a neighbour that shares none of the query's nearest
-    pivots is missed.
+    nor are found. All vectors must have the same length and integer keys.
+    Repeated rows are found once, and an empty table finds nothing. The search
+    is approximate: a neighbour that shares none of the query's nearest pivots
+    is missed.
     """
     wanted = k + 1  # the query itself may be among them
     copies = Window.partitionBy("v").orderBy("id")
@@ -86,9 +91,10 @@ def nearest(
     asked = settled(usable(queries, key, vector))
     probes = asked.groupBy("v").agg(F.min("id").alias("id"))
 
-    length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    longest = pool.agg(F.max(length)).first()[0] or 0.0
-    pivots = pool.where("copy = 1").orderBy(F.xxhash64("id")).limit(PIVOTS).collect()
+    length = F.aggregate(F.col("v").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
+    longest, different = pool.agg(F.max(length), F.count(F.when(F.col("copy") == 1, 1))).first()
+    longest, wanted_pivots = longest or 0.0, int(PIVOTS_PER_ROOT * different**0.5)
+    pivots = pool.where("copy = 1").orderBy(F.xxhash64("id")).limit(wanted_pivots).collect()
     pivots = np.array([r["v"] for r in pivots])
 
     def describe(lift: bool):
@@ -97,22 +103,20 @@ def nearest(
 
         def described(batches):
             for batch in (b for b in batches if b.num_rows):
-                v = matrix(batch.column(1))
+                v = matrix(batch.column(1)).astype(float)
                 near = v @ pivots.T
                 if lift:
                     near += np.sqrt(np.maximum(longest - (v**2).sum(1), 0))[:, None] * lifted
-                near = np.argsort(-near, axis=1, kind="stable")[:, :ORDERED]
-                near = pa.array(near.tolist(), pa.list_(pa.int32()))
+                near = np.argsort(-near, axis=1, kind="stable")[:, :ORDERED].astype(np.int32)
+                ends = pa.array(np.arange(len(near) + 1, dtype=np.int32) * near.shape[1])
+                near = pa.ListArray.from_arrays(ends, pa.array(near.reshape(-1)))
                 yield pa.record_batch([*batch.columns, near], names=["id", "v", "pivots"])
 
         return described
 
-    schema = "id long, v array<double>, pivots array<int>"
-    posted = settled(
-        in_batches(pool.select("id", "v"), describe(True), schema).withColumn(
-            "file", F.explode(F.slice("pivots", 1, POSTED))
-        )
-    )
+    schema = f"id long, v {vectors.schema[vector].dataType.simpleString()}, pivots array<int>"
+    posted = settled(in_batches(pool.select("id", "v"), describe(True), schema))
+    posted = posted.withColumn("file", F.explode(F.slice("pivots", 1, POSTED)))
     parts = settled(posted.groupBy("file").agg(F.ceil(F.count("id") / FILE_ROWS).cast("int").alias("parts")))
     posted = posted.join(F.broadcast(parts), "file").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     sent = (
