@@ -1,6 +1,7 @@
 """Session settings and the shared checkpoint folder."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,15 @@ def local_session(app: str = "viplens", cores: int = 8, shuffle_partitions: int
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Put this package's folder on the Python path of the tasks.
+
+    On a cluster whose machines lack that folder, ship the package with the job.
+    """
+    folder = str(Path(__file__).resolve().parents[1])
+    spark.sparkContext.environment.setdefault("PYTHONPATH", folder)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: `spark.checkpoint.dir`.
 

@@ -10,14 +10,14 @@ Each job is one streaming query. `start_*` starts it with a 5-second trigger
 and returns it, so that the caller can watch and stop it; `stream_*` runs the
 same query over everything available and returns its final table.
 
-Running totals use update mode: each micro-batch emits the absolute totals
-of the keys it touched, which a keyed changelog stores, so replays and
-restarts never double count. The daily jobs write totals, rejected records
-and the offsets read as one partition per micro-batch, so these always agree.
-Records landed twice at the same position are counted once, however far apart
-the copies land: positions of the records that a job uses stay in its state,
-which RocksDB keeps on disk. Nothing is dropped for lateness, except by the
-job whose purpose is a limited retention.
+The daily jobs write what each micro-batch adds to the totals, its rejected
+records and the offsets read as one partition of a changelog, so these always
+agree, and replays and restarts never double count. Records landed twice at the
+same position are counted once, however far apart the copies land: the state
+holds the ranges of offsets that have landed (see `positions`). A Kafka source
+gives each position once; pass `copies=False` for it, and nothing is kept.
+Nothing is dropped for lateness, except by the job whose purpose is a limited
+retention.
 """
 
 import uuid
@@ -31,9 +31,11 @@ from viplens.functions.time import day_start_seconds, epoch_day
 from viplens.operators import cleanse
 from viplens.operators.geo import with_region
 from viplens.operators.members import non_members
-from viplens.operators.windows import sliding_counts
+from viplens.operators.picks import first_by_position
+from viplens.operators.windows import pane_counts, window_counts
 from viplens.plans.alerts import SLIDE_S, THRESHOLD, WINDOW_S
 from viplens.plans.common import raw_purchase_rows
+from viplens.plans.daily import count_by_day_region
 from viplens.plans.insights import approx_distinct
 from viplens.plans.topic import progress_of
 from viplens.schemas import LOG_SCHEMA, ORDER_PAGE, POSITION, PURCHASE
@@ -41,6 +43,7 @@ from viplens.session import checkpoint_root
 from viplens.sinks.changelog import KeyedChangelog
 from viplens.sources.log import action_records, from_stored_positions, read_log_stream
 from viplens.sources.tables import read_table
+from viplens.streaming.positions import once_per_position
 
 # Micro-batch interval of the live jobs.
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -57,9 +60,9 @@ def columns(**types: str) -> StructType:
     return schema
 
 
-# What the daily jobs keep. A row is one of: the count of a (dt, region); a
-# rejected record (topic, partition, rejected_offset, reason); or the offsets
-# read so far from a (topic, partition).
+# What a micro-batch of the daily jobs adds. A row is one of: the count of a
+# (dt, region); a rejected record (topic, partition, rejected_offset, reason); or
+# the offsets read from a (topic, partition), with the number of its records.
 DAILY_KEYS = ["dt", "region", "topic", "partition", "rejected_offset", "reason"]
 DAILY_SCHEMA = columns(
     dt="date", region="string", topic="string", partition="integer", rejected_offset="long",
@@ -82,25 +85,29 @@ def job_folder(spark: SparkSession, job: str, workdir: str = None) -> str:
     return f"{checkpoint_root(spark)}/viplens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def log_stream(spark: SparkSession, tables_dir: str, source: DataFrame = None) -> DataFrame:
-    """The given streaming source, or the tables folder's landed log as a file stream."""
-    if source is not None:
-        return source
-    # A glob path (the one-letter class matches only this name) lets the file
-    # source take the table whether it is one Parquet file or a folder of them.
-    return read_log_stream(spark, f"{tables_dir.rstrip('/')}/[a]ction_log.parquet")
-
+def log_stream(
+    spark: SparkSession, tables_dir: str, source: DataFrame = None, copies: bool = True, wanted=None
+) -> DataFrame:
+    """The given streaming source, or the tables folder's landed log as a file stream.
 
-def distinct_positions(records: DataFrame) -> DataFrame:
-    """One record per position. Filter and project first: every position stays in the state."""
-    return records.dropDuplicates(POSITION)
+    With `copies`, records that have landed before are left out. Payloads that do
+    not meet `wanted`, a condition, are emptied first and cost no transfer.
+    """
+    if source is None:
+        # A glob path (the one-letter class matches only this name) lets the file
+        # source take the table whether it is one Parquet file or a folder of them.
+        source = read_log_stream(spark, f"{tables_dir.rstrip('/')}/[a]ction_log.parquet")
+    source = source.select(*POSITION, "timestamp", "value")
+    if wanted is not None:
+        source = source.withColumn("value", F.when(wanted, F.col("value")))
+    return once_per_position(source) if copies else source
 
 
-def start(frame: DataFrame, checkpoint: str, sink, trigger=None) -> StreamingQuery:
+def start(frame: DataFrame, checkpoint: str, sink, trigger=None, mode: str = "update") -> StreamingQuery:
     """Start `frame` into a foreachBatch sink; a checkpoint location is mandatory."""
     if not checkpoint:
         raise ValueError("a checkpoint location is required to start a streaming job")
-    writer = frame.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
@@ -122,16 +129,13 @@ def parsed_stream(records: DataFrame, tz: str, event_keys=None) -> DataFrame:
     )
 
 
-def _order_page_visits(records: DataFrame, columns) -> DataFrame:
-    """Columns of the accepted order-page visits, one per position."""
-    rows = cleanse.accepted(parsed_stream(records, "UTC", [ORDER_PAGE]))
-    return distinct_positions(rows.select(*POSITION, *columns))
+def _order_page_log(spark, tables_dir, source, copies) -> DataFrame:
+    return log_stream(spark, tables_dir, source, copies, wanted=F.col("value").contains(ORDER_PAGE))
 
 
-def _purchases_and_rejects(records: DataFrame, tz: str) -> DataFrame:
-    """Accepted purchases, and rejected records of any kind, copies included."""
-    parsed = parsed_stream(records, tz)
-    return parsed.where(F.col("reason").isNotNull() | (F.col("event_key") == PURCHASE))
+def _order_page_visits(records: DataFrame, columns) -> DataFrame:
+    """Columns of the accepted order-page visits."""
+    return cleanse.accepted(parsed_stream(records, "UTC", [ORDER_PAGE])).select(*columns)
 
 
 def _ranges(spark, tables_dir):
@@ -139,43 +143,44 @@ def _ranges(spark, tables_dir):
 
 
 def daily_table(folder: str) -> KeyedChangelog:
-    return KeyedChangelog(f"{folder}/daily", DAILY_KEYS, DAILY_SCHEMA)
+    combine = {"cnt": F.sum, "from_offset": F.min, "until_offset": F.max}
+    return KeyedChangelog(f"{folder}/daily", DAILY_KEYS, DAILY_SCHEMA, combine=combine, final="reason is not null")
 
 
-def start_daily(records: DataFrame, log: DataFrame, ranges: DataFrame, folder: str, trigger=None) -> StreamingQuery:
-    """Count `records` per (dt, region), and keep rejected ones and the offsets read of `log`.
+def start_daily(log: DataFrame, outcome, ranges: DataFrame, folder: str, trigger=None) -> StreamingQuery:
+    """Count records per (dt, region), and keep rejected ones and the offsets read of `log`.
 
-    `records` has the position, ip, dt and reason (null if accepted). One
-    aggregation over both inputs, which share one source, gives all three.
+    `outcome` makes of a micro-batch's records those to count (ip, dt) and the
+    rejected ones (position and reason), or None. The stream itself only leaves
+    out copies, so this runs as a plain batch job on the new records.
     """
-    rejected = F.col("reason").isNotNull()
-    results = with_region(records, ranges).select(
-        F.when(~rejected, F.col("dt")).alias("dt"),
-        F.when(~rejected, F.col("region")).alias("region"),
-        F.when(rejected, F.col("topic")).alias("topic"),
-        F.when(rejected, F.col("partition")).alias("partition"),
-        F.when(rejected, F.col("offset")).alias("rejected_offset"),
-        "reason",
-        F.lit(None).cast("long").alias("offset"),
-    )
-    read = log.select("topic", "partition", "offset")
-    totals = (
-        results.unionByName(read, allowMissingColumns=True)
-        .groupBy(*DAILY_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.min("offset").alias("from_offset"),
-            (F.max("offset") + 1).alias("until_offset"),
-        )
-    )
-    return start(totals, f"{folder}/_checkpoints/daily", daily_table(folder).write_batch, trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            counted, rejected = outcome(batch)
+            read = batch.where(F.col("offset").isNotNull()).groupBy("topic", "partition").agg(
+                F.count(F.lit(1)).alias("cnt"),
+                F.min("offset").alias("from_offset"),
+                (F.max("offset") + 1).alias("until_offset"),
+            )
+            rows = read.unionByName(count_by_day_region(with_region(counted, ranges)), allowMissingColumns=True)
+            if rejected is not None:
+                rejected = rejected.withColumnRenamed("offset", "rejected_offset")
+                rows = rows.unionByName(rejected, allowMissingColumns=True)
+            missing = {c: F.lit(None).cast(DAILY_SCHEMA[c].dataType) for c in DAILY_KEYS if c not in rows.columns}
+            daily_table(folder).write_batch(rows.withColumns(missing), batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(log, f"{folder}/_checkpoints/daily", sink, trigger, "append")
 
 
 def read_daily(spark: SparkSession, folder: str):
     """(counts, quarantine, progress) as of the last micro-batch of a daily job."""
     table = daily_table(folder).current(spark)
     counts = table.where(F.col("dt").isNotNull()).select("dt", "region", "cnt")
-    quarantine = table.where(F.col("reason").isNotNull()).select(
+    quarantine = daily_table(folder).final(spark).select(
         "topic", "partition", F.col("rejected_offset").alias("offset"), "reason"
     )
     progress = table.where(F.col("until_offset").isNotNull()).select(*PROGRESS_SCHEMA.fieldNames())
@@ -186,14 +191,14 @@ def read_daily(spark: SparkSession, folder: str):
 
 
 def start_cleanse_events(
-    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None, copies: bool = True
 ) -> StreamingQuery:
     """Write accepted records and the quarantine (positions and reasons only) as one table.
 
     Spark's file sink commits a micro-batch at once. The table is split by
     `outcome` and holds every position read of the topic.
     """
-    parsed = distinct_positions(parsed_stream(log_stream(spark, tables_dir, source), tz))
+    parsed = parsed_stream(log_stream(spark, tables_dir, source, copies), tz)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     writer = (
         parsed.withColumn("outcome", outcome)
@@ -225,7 +230,7 @@ def stream_cleanse_events(
 
 def start_daily_new_vips(
     spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None,
-    stored_positions: bool = False,
+    stored_positions: bool = False, copies: bool = True,
 ) -> StreamingQuery:
     """Running purchase counts per (dt, region), no lateness limit, with the offsets read.
 
@@ -233,12 +238,15 @@ def start_daily_new_vips(
     tables folder's `topic_offset` table are skipped (partitions without one
     are read from the beginning), as when resuming a consumer.
     """
-    log = log_stream(spark, tables_dir, source)
-    topic = action_records(log)
-    if stored_positions:
-        topic = from_stored_positions(topic, read_table(spark, tables_dir, "topic_offset"))
-    purchases = distinct_positions(raw_purchase_rows(topic, tz)).withColumn("reason", F.lit(None).cast("string"))
-    return start_daily(purchases, log, _ranges(spark, tables_dir), folder, trigger)
+    log = log_stream(spark, tables_dir, source, copies, wanted=F.col("value").contains(PURCHASE))
+
+    def outcome(batch: DataFrame):
+        records = action_records(batch)
+        if stored_positions:
+            records = from_stored_positions(records, read_table(spark, tables_dir, "topic_offset"))
+        return raw_purchase_rows(records, tz), None
+
+    return start_daily(log, outcome, _ranges(spark, tables_dir), folder, trigger)
 
 
 def stream_daily_new_vips(
@@ -266,7 +274,7 @@ def start_daily_new_vips_retained(
     of normal days. State is dropped once the watermark passes a day; purchases
     of older days are then ignored.
     """
-    log = log_stream(spark, tables_dir, source)
+    log = log_stream(spark, tables_dir, source, copies=False)
     event_day = F.timestamp_seconds(day_start_seconds(F.col("dt"), tz))
     arrival_day = F.timestamp_seconds(day_start_seconds(epoch_day(F.unix_seconds("timestamp"), tz), tz))
     rows = raw_purchase_rows(action_records(log), tz).withColumn(
@@ -290,12 +298,16 @@ def stream_daily_new_vips_retained(
 
 
 def start_daily_region_activity(
-    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None, copies: bool = True
 ) -> StreamingQuery:
     """Running counts of accepted records per (dt, region), with quarantine and offsets read."""
-    log = log_stream(spark, tables_dir, source)
-    records = distinct_positions(parsed_stream(log, tz).select(*POSITION, "ip", "dt", "reason"))
-    return start_daily(records, log, _ranges(spark, tables_dir), folder, trigger)
+
+    def outcome(batch: DataFrame):
+        parsed = parsed_stream(batch, tz)
+        return cleanse.accepted(parsed).select("ip", "dt"), cleanse.rejected(parsed)
+
+    log = log_stream(spark, tables_dir, source, copies)
+    return start_daily(log, outcome, _ranges(spark, tables_dir), folder, trigger)
 
 
 def stream_daily_region_activity(
@@ -308,23 +320,16 @@ def stream_daily_region_activity(
 
 
 def start_daily_new_vips_batch_dedup(
-    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None, copies: bool = True
 ) -> StreamingQuery:
-    """Running purchase counts with one purchase per user per live micro-batch.
+    """Running purchase counts with one purchase per user per live micro-batch, the one at the lowest position."""
 
-    The micro-batch is identified by its processing time; that column is
-    watermarked with no delay, so deduplication state lasts one batch.
-    Which of a user's purchases in a batch is kept is not defined.
-    """
-    log = log_stream(spark, tables_dir, source)
-    rows = distinct_positions(_purchases_and_rejects(log, tz).select(*POSITION, "uid", "ip", "dt", "reason"))
-    kept = (
-        rows.withColumn("batch_ts", F.current_timestamp())
-        .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*POSITION)))
-        .withWatermark("batch_ts", "0 seconds")
-        .dropDuplicates(["uid", "batch_ts", "rejected"])
-    )
-    return start_daily(kept, log, _ranges(spark, tables_dir), folder, trigger)
+    def outcome(batch: DataFrame):
+        purchases = cleanse.accepted(parsed_stream(batch, tz, [PURCHASE]))
+        return first_by_position(purchases, ["uid"], ["ip", "dt"]), cleanse.rejected(parsed_stream(batch, tz))
+
+    log = log_stream(spark, tables_dir, source, copies)
+    return start_daily(log, outcome, _ranges(spark, tables_dir), folder, trigger)
 
 
 def stream_daily_new_vips_batch_dedup(
@@ -337,21 +342,24 @@ def stream_daily_new_vips_batch_dedup(
 
 
 def start_daily_new_vips_day_dedup(
-    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None
+    spark: SparkSession, tables_dir: str, folder: str, tz: str = "UTC", source=None, trigger=None, copies: bool = True
 ) -> StreamingQuery:
     """Running counts of distinct purchasing users per (dt, region).
 
-    The first purchase to arrive per (uid, dt) is kept; its address gives
-    the region. This also removes copies of a position.
+    The first purchase to arrive per (uid, dt) is kept; its address gives the
+    region. The state holds these pairs, which also removes copies.
     """
-    log = log_stream(spark, tables_dir, source)
-    kept = (
-        _purchases_and_rejects(log, tz)
-        .withColumn("rejected", F.when(F.col("reason").isNotNull(), F.struct(*POSITION)))
-        .select(*POSITION, "uid", "ip", "dt", "reason", "rejected")
-        .dropDuplicates(["uid", "dt", "rejected"])
+    parsed = parsed_stream(log_stream(spark, tables_dir, source, copies=False), tz, [PURCHASE])
+    buyers = cleanse.accepted(parsed).select("uid", "ip", "dt").dropDuplicates(["uid", "dt"])
+    log = log_stream(spark, tables_dir, source, copies)
+
+    def outcome(batch: DataFrame):
+        records = batch.where(F.col("offset").isNotNull())
+        return batch.where(F.col("offset").isNull()), cleanse.rejected(parsed_stream(records, tz))
+
+    return start_daily(
+        log.unionByName(buyers, allowMissingColumns=True), outcome, _ranges(spark, tables_dir), folder, trigger
     )
-    return start_daily(kept, log, _ranges(spark, tables_dir), folder, trigger)
 
 
 def stream_daily_new_vips_day_dedup(
@@ -368,15 +376,15 @@ def alerts_table(folder: str) -> KeyedChangelog:
 
 
 def _start_alerts(spark, tables_dir, visits, time, folder, threshold, trigger) -> StreamingQuery:
-    """Window counts live in the state store. Each micro-batch passes the windows it
-    updated through the threshold and an anti join with the member table read afresh."""
-    counts = sliding_counts(visits, ["uid"], time, WINDOW_S, SLIDE_S)
+    """Counts per user and pane live in the state store. The windows whose panes a micro-batch
+    updated pass the threshold and an anti join with the member table read afresh."""
+    panes = pane_counts(visits, ["uid"], time, WINDOW_S, SLIDE_S)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        members = read_table(spark, tables_dir, "vip_user")
-        alerts_table(folder).write_batch(non_members(batch.where(F.col("cnt") >= threshold), members), batch_id)
+        counts = window_counts(batch, ["uid"], WINDOW_S, SLIDE_S).where(F.col("cnt") >= threshold)
+        alerts_table(folder).write_batch(non_members(counts, read_table(spark, tables_dir, "vip_user")), batch_id)
 
-    return start(counts, f"{folder}/_checkpoints/alerts", sink, trigger)
+    return start(panes, f"{folder}/_checkpoints/alerts", sink, trigger)
 
 
 def read_alerts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
@@ -385,10 +393,11 @@ def read_alerts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
 
 
 def start_potential_vips(
-    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD
+    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Order-page alerts on event-time windows (20 s sliding by 5 s) for non-members."""
-    visits = _order_page_visits(log_stream(spark, tables_dir, source), ["uid", "event_ts"])
+    visits = _order_page_visits(_order_page_log(spark, tables_dir, source, copies), ["uid", "event_ts"])
     return _start_alerts(spark, tables_dir, visits, F.col("event_ts"), folder, threshold, trigger)
 
 
@@ -402,14 +411,15 @@ def stream_potential_vips(
 
 
 def start_potential_vips_arrival(
-    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD
+    spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None, threshold: int = THRESHOLD,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Order-page alerts on processing-time windows, as a micro-batch job timed by its clock sees them.
 
     Each visit is timed by when its micro-batch runs, so a backlog that
     lands in one batch counts as simultaneous visits.
     """
-    visits = _order_page_visits(log_stream(spark, tables_dir, source), ["uid"])
+    visits = _order_page_visits(_order_page_log(spark, tables_dir, source, copies), ["uid"])
     return _start_alerts(spark, tables_dir, visits, F.current_timestamp(), folder, threshold, trigger)
 
 
@@ -430,7 +440,7 @@ def start_partition_progress(
     spark: SparkSession, tables_dir: str, folder: str, source=None, trigger=None
 ) -> StreamingQuery:
     """Per (topic, partition): least offset and greatest offset + 1 over every record."""
-    progress = progress_of(log_stream(spark, tables_dir, source))
+    progress = progress_of(log_stream(spark, tables_dir, source, copies=False))
     return start(progress, f"{folder}/_checkpoints/progress", progress_table(folder).write_batch, trigger)
 
 
@@ -454,7 +464,7 @@ def start_approx_daily_active_users(
 
     Copies of a record do not change a sketch, so no positions are kept.
     """
-    rows = cleanse.accepted(parsed_stream(log_stream(spark, tables_dir, source), tz)).select("uid", "ip", "dt")
+    rows = cleanse.accepted(parsed_stream(log_stream(spark, tables_dir, source, copies=False), tz)).select("uid", "ip", "dt")
     located = with_region(rows, _ranges(spark, tables_dir))
     users = located.groupBy("dt", "region").agg(approx_distinct("uid").alias("users_est"))
     return start(users, f"{folder}/_checkpoints/users", users_table(folder).write_batch, trigger)
