@@ -25,6 +25,10 @@ from viplens.sources.log import action_records, one_per_position
 WINDOW_S = 20
 SLIDE_S = 5
 THRESHOLD = 3
+# Longest pause between two visits of one burst, and how long after a burst its
+# user may still pay for it, in seconds.
+BURST_GAP_S = 20
+PAYMENT_WAIT_S = 1800
 # Time after a first alert in which a purchase counts as its success: seven days.
 CONVERSION_S = 7 * 86400
 
@@ -152,6 +156,34 @@ def daily_vip_conversion_rate(spark: SparkSession, tables_dir: str, tz: str = "U
     )
 
 
+def unpaid_order_bursts(
+    spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD,
+    gap_s: int = BURST_GAP_S, wait_s: int = PAYMENT_WAIT_S,
+) -> DataFrame:
+    """Bursts of order-page visits by non-members who did not buy: uid, burst_start, burst_end, visits.
+
+    Visits at most `gap_s` apart are one burst. It is paid for by a purchase from
+    its start to `wait_s` after its end. Visits are counted per second before
+    they form sessions, so a busy user's seconds, not visits, share a task.
+    """
+    per_second = order_page_visits(spark, tables_dir).groupBy("uid", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    # Times are whole seconds, so half a second more keeps a pause of just `gap_s`.
+    session = F.session_window(F.timestamp_seconds("event_time"), f"{gap_s * 1000 + 500} milliseconds")
+    bursts = per_second.groupBy("uid", session).agg(
+        F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"), F.sum("n").alias("visits")
+    )
+    bursts = non_members(bursts.where(F.col("visits") >= threshold), vip_users(spark, tables_dir))
+    paid = completed_orders(spark, tables_dir).select("uid", F.col("event_time").alias("at")).distinct()
+    # The last purchase up to the end of the wait decides, found in one pass over each user's times.
+    both = bursts.select("uid", "burst_start", "burst_end", "visits", (F.col("burst_end") + wait_s).alias("at"))
+    both = both.unionByName(paid.join(bursts.select("uid"), "uid", "left_semi"), allowMissingColumns=True)
+    paid_at = F.when(F.col("visits").isNull(), F.col("at"))
+    last_paid = F.max(paid_at).over(Window.partitionBy("uid").orderBy("at"))
+    judged = both.withColumn("last_paid", last_paid).where(F.col("visits").isNotNull())
+    open_ = F.col("last_paid").isNull() | (F.col("last_paid") < F.col("burst_start"))
+    return judged.where(open_).select("uid", "burst_start", "burst_end", "visits")
+
+
 def top_order_page_visitors(
     spark: SparkSession, tables_dir: str, tz: str = "UTC", top: int = 10
 ) -> DataFrame:

@@ -96,3 +96,23 @@ users AS (
 SELECT dt, region, count(*) AS alerted, count(*) FILTER (bought) AS converted,
   count(*) FILTER (bought) / count(*) AS conversion_rate
 FROM users GROUP BY dt, region"""
+
+UNPAID_ORDER_BURSTS_SQL = "WITH " + VISITS_CTE + """,
+steps AS (
+  SELECT uid, event_time,
+    coalesce(event_time - lag(event_time) OVER (PARTITION BY uid ORDER BY event_time) > 20, true) AS begins
+  FROM v
+),
+numbered AS (
+  SELECT uid, event_time, sum(CAST(begins AS INTEGER)) OVER
+    (PARTITION BY uid ORDER BY event_time, begins DESC ROWS UNBOUNDED PRECEDING) AS burst
+  FROM steps
+),
+bursts AS (
+  SELECT uid, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS visits
+  FROM numbered GROUP BY uid, burst HAVING count(*) >= 3
+)
+SELECT uid, burst_start, burst_end, visits FROM bursts b
+WHERE uid NOT IN (SELECT uid FROM vip_user) AND NOT EXISTS (
+  SELECT 1 FROM acc o WHERE o.event_key = 'completeOrder' AND o.uid = b.uid
+    AND o.event_time BETWEEN burst_start AND burst_end + 1800)"""

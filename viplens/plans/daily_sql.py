@@ -153,3 +153,15 @@ SELECT province, dt, CAST(sum(cnt) AS BIGINT) AS cnt FROM (
   UNION ALL SELECT region, strftime(dt, '%Y-%m-%d'), 1 FROM unread
 ) GROUP BY province, dt"""
 )
+
+# Purchases that arrived before their day closed, two days after it began, for the days that have closed.
+CLOSED_DAILY_TOTALS_SQL = (
+    "WITH "
+    + COUNTED_PURCHASES_CTE
+    + """,
+closing AS (SELECT *, epoch(CAST(dt AS TIMESTAMP)) + 172800 AS closes FROM counted)
+SELECT dt, region, count(*) AS cnt FROM closing
+WHERE floor(epoch("timestamp")) < closes
+  AND closes <= (SELECT max(floor(epoch("timestamp"))) FROM action_log WHERE topic = 'user_action_log')
+GROUP BY dt, region"""
+)

@@ -21,9 +21,14 @@ from viplens.schemas import ORDER_PAGE, PURCHASE
 SKETCH_LG_K = 14
 
 
+def distinct_sketch(column: str):
+    """A mergeable HyperLogLog sketch of a column's values. These are hashed, as sketches skip empty text."""
+    return F.hll_sketch_agg(F.xxhash64(column), SKETCH_LG_K)
+
+
 def approx_distinct(column: str):
-    """Estimated distinct count from a mergeable HLL sketch (DataSketches)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K)).cast("double")
+    """Estimated distinct count from a sketch."""
+    return F.hll_sketch_estimate(distinct_sketch(column)).cast("double")
 
 
 # Accuracy of the quantile sketch: rank error at most n / 10000.
@@ -71,7 +76,7 @@ def daily_region_event_counts(spark: SparkSession, tables_dir: str, tz: str = "U
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """Estimated distinct uids per (dt, region) from a HyperLogLog++ sketch."""
+    """Estimated distinct uids per (dt, region) from a HyperLogLog sketch."""
     records = _regional_records(spark, tables_dir, tz)
     return records.groupBy("dt", "region").agg(
         approx_distinct("uid").alias("users_est")

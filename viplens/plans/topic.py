@@ -3,7 +3,7 @@
 These read the Kafka-style record columns only; payloads are not parsed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viplens.plans.common import log_table
@@ -12,6 +12,9 @@ from viplens.sources import log as log_source
 from viplens.sources.log import action_records
 from viplens.sources.tables import read_table
 
+# log2 of the offsets in one of Spark's bitmaps.
+BITMAP_BITS = 15
+
 
 def scan_topic(spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC) -> DataFrame:
     """One topic from its earliest offset: partition, offset, timestamp, key, value."""
@@ -47,6 +50,55 @@ def progress_of(records: DataFrame) -> DataFrame:
     )
 
 
+def missing_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of offsets that never landed: topic, partition, from_offset, until_offset, missing.
+
+    Expected are the offsets from the first one held, or from the stored
+    position where that is lower, to the last one held. Offsets are gathered in
+    bitmaps of 32,768, combined before the shuffle, so a record costs a bit. Runs
+    inside a bitmap are found there; those between bitmaps from first and last offsets.
+    """
+    log = log_table(spark, tables_dir).select("topic", "partition", "offset")
+    stretch = ["topic", "partition", F.shiftright("offset", BITMAP_BITS).alias("stretch")]
+    ends = F.min("offset").alias("first"), F.max("offset").alias("last")
+    within = F.col("offset").bitwiseAND(2**BITMAP_BITS - 1)
+
+    def held(offset):
+        place = offset.bitwiseAND(2**BITMAP_BITS - 1)
+        byte = F.substr(F.col("bits"), F.shiftright(place, 3).cast("int") + 1, F.lit(1))
+        value = F.conv(F.hex(byte), 16, 10).cast("int")
+        return F.getbit(value.cast("long"), place.bitwiseAND(7).cast("int")) == 1
+
+    bitmaps = log.groupBy(*stretch).agg(*ends, F.bitmap_construct_agg(within).alias("bits"))
+    broken = bitmaps.where(F.col("last") - F.col("first") + 1 > F.bitmap_count("bits"))
+    offsets = F.filter(F.sequence("first", "last"), lambda o: ~held(o))
+    lost = broken.withColumn("lost", offsets)
+    inside = lost.select(
+        "topic",
+        "partition",
+        F.inline(
+            F.arrays_zip(
+                F.filter("lost", lambda o: held(o - 1)).alias("from_offset"),
+                F.transform(F.filter("lost", lambda o: held(o + 1)), lambda o: o + 1).alias("until_offset"),
+            )
+        ).alias("from_offset", "until_offset"),
+    )
+
+    stored = read_table(spark, tables_dir, "topic_offset").groupBy("topic", F.col("part_id").alias("partition")).agg(
+        F.min("offset").alias("stored")
+    )
+    before = F.lag(F.col("last") + 1).over(Window.partitionBy("topic", "partition").orderBy("stretch"))
+    between = (
+        log.groupBy(*stretch)
+        .agg(*ends)
+        .withColumn("before", before)
+        .join(stored, ["topic", "partition"], "left")
+        .select("topic", "partition", F.coalesce("before", "stored").alias("from_offset"), F.col("first").alias("until_offset"))
+        .where("from_offset < until_offset")
+    )
+    return inside.unionByName(between).withColumn("missing", F.col("until_offset") - F.col("from_offset"))
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str, topic: str = ACTION_TOPIC) -> DataFrame:
     """Per partition of the topic: stored position, log end and records not yet read.
 

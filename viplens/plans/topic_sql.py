@@ -13,6 +13,18 @@ PARTITION_PROGRESS_SQL = """
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset
 FROM action_log GROUP BY topic, "partition\""""
 
+MISSING_OFFSET_RANGES_SQL = """
+WITH held AS (SELECT DISTINCT topic, "partition", "offset" FROM action_log),
+stored AS (SELECT topic, part_id AS "partition", min("offset") AS "offset" FROM topic_offset GROUP BY ALL),
+steps AS (
+  SELECT topic, "partition", h."offset" AS until_offset,
+    coalesce(lag(h."offset") OVER (PARTITION BY topic, "partition" ORDER BY h."offset") + 1, s."offset") AS from_offset
+  FROM held h LEFT JOIN stored s USING (topic, "partition")
+)
+SELECT topic, "partition", from_offset, until_offset, until_offset - from_offset AS missing
+FROM steps WHERE from_offset < until_offset
+"""
+
 CONSUMER_LAG_SQL = """
 WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM action_log WHERE topic = 'user_action_log'),
 s AS (SELECT DISTINCT part_id, "offset" AS stored_offset FROM topic_offset WHERE topic = 'user_action_log')
