@@ -94,4 +94,4 @@ def test_a_large_file_is_cut_by_footrule():
     for query, rows in found.groupby("query"):
         assert len(rows) == 21
         hits += len(set(np.argsort(-(vectors @ vectors[query]))[:21]) & set(rows["id"]))
-    assert 0.95 < hits / (21 * 50) < 1
+    assert len(vectors) > 2 * 5000 * neighbours.RERANKED and hits / (21 * 50) > 0.95

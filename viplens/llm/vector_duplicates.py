@@ -51,24 +51,25 @@ def table_sizes(vectors: int, cosine: float) -> tuple:
 
 
 def bucket_links(table: pa.Table, cosine: float) -> pa.Table:
-    """Links among the vectors of a block, or between the two sides of a block pair.
+    """Links inside each bucket of a group, or between the two sides of a block pair.
 
-    Returns for each vector the first one it is connected to here, and with how
-    many vectors it links. A pair that shares an earlier bucket is counted there.
+    Returns for each vector of a bucket the first one it is connected to there,
+    and with how many vectors it links. A pair that shares an earlier bucket is
+    counted there.
     """
     table = table.combine_chunks()
     v, buckets = matrix(table["v"]), matrix(table["buckets"])
     v = v / np.linalg.norm(v, axis=1, keepdims=True)
-    linked = v @ v.T >= cosine
+    linked, own = v @ v.T >= cosine, table["own"].to_numpy()
+    linked &= own[:, None] == own
     np.fill_diagonal(linked, False)
     if table["i"][0] != table["j"][0]:
         side = table["side"].to_numpy()
         linked &= side[:, None] != side
     a, b = np.nonzero(linked)
-    here = table["place"][0].as_py()
-    earlier = np.zeros(len(a), bool)
-    for place in range(here):
-        earlier |= buckets[a, place] == buckets[b, place]
+    place, earlier = table["place"].to_numpy()[a], np.zeros(len(a), bool)
+    for at in range(buckets.shape[1]):
+        earlier |= (at < place) & (buckets[a, at] == buckets[b, at])
     links = np.bincount(a[~earlier], table["copies"].to_numpy()[b[~earlier]], len(v)).astype(np.int64)
     root = np.arange(len(v))
     while len(a):
@@ -143,21 +144,24 @@ def near_vectors(
         F.count(F.lit(1)).alias("size"), F.bit_xor("node.h").alias("h"), F.bit_xor("node.g").alias("g")
     )
     shared = shared.where("size > 1").groupBy("label", "size", "h", "g").agg(F.min(F.struct("place", "bucket")).alias("one"))
-    shared = settled(
-        shared.select("label", "one.*", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks"))
-    )
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks")
+    shared = settled(shared.select("label", "one.*", "size", blocks, F.xxhash64("label", "one").alias("own")))
+    # Small buckets are searched together, about a block's rows at a time.
+    small = shared.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
+    together = F.pmod("own", F.lit(small // BLOCK_ROWS + 1))
     cells = (
         posted.join(shared, bucket)
+        .withColumn("group", F.when(F.col("blocks") == 1, together).otherwise(F.col("own")))
         .withColumn("mine", F.pmod("node.h", "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("i", F.least("mine", "other"))
         .withColumn("j", F.greatest("mine", "other"))
         .withColumn("side", (F.col("mine") > F.col("other")).cast("int"))
-        .select("node", *bucket, "i", "j", "side")
+        .select("group", "i", "j", "side", "own", "place", "node")
         .join(placed.drop("label"), "node")
     )
     links = settled(
-        cells.groupBy(*bucket, "i", "j").applyInArrow(
+        cells.groupBy("group", "i", "j").applyInArrow(
             lambda table: bucket_links(table, cosine), f"node {node_kind}, root {node_kind}, links long"
         )
     )
