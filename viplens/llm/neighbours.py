@@ -96,6 +96,7 @@ def nearest(
     longest, wanted_pivots = longest or 0.0, int(PIVOTS_PER_ROOT * different**0.5)
     pivots = pool.where("copy = 1").orderBy(F.xxhash64("id")).limit(wanted_pivots).collect()
     pivots = np.array([r["v"] for r in pivots])
+    number, small = ("smallint", np.int16) if len(pivots) < 2**15 else ("int", np.int32)
 
     def describe(lift: bool):
         """Add each vector's nearest pivots. Queries are not brought to the common length."""
@@ -107,14 +108,14 @@ def nearest(
                 near = v @ pivots.T
                 if lift:
                     near += np.sqrt(np.maximum(longest - (v**2).sum(1), 0))[:, None] * lifted
-                near = np.argsort(-near, axis=1, kind="stable")[:, :ORDERED].astype(np.int32)
+                near = np.argsort(-near, axis=1, kind="stable")[:, :ORDERED].astype(small)
                 ends = pa.array(np.arange(len(near) + 1, dtype=np.int32) * near.shape[1])
                 near = pa.ListArray.from_arrays(ends, pa.array(near.reshape(-1)))
                 yield pa.record_batch([*batch.columns, near], names=["id", "v", "pivots"])
 
         return described
 
-    schema = f"id long, v {vectors.schema[vector].dataType.simpleString()}, pivots array<int>"
+    schema = f"id long, v {vectors.schema[vector].dataType.simpleString()}, pivots array<{number}>"
     posted = settled(in_batches(pool.select("id", "v"), describe(True), schema))
     posted = posted.withColumn("file", F.explode(F.slice("pivots", 1, POSTED)))
     parts = settled(posted.groupBy("file").agg(F.ceil(F.count("id") / FILE_ROWS).cast("int").alias("parts")))
