@@ -134,3 +134,21 @@ def test_an_interrupted_write_leaves_the_stored_totals(spark, tmp_path):
     stored.save_positions(topic.resume_from_progress(spark, tables))
     assert [tuple(r) for r in stored.positions().collect()] == [("user_action_log", 0, 2)]
     assert [r["cnt"] for r in stored.counts().collect()] == [1]
+
+
+def test_unread_records_are_handed_over_once(spark, tmp_path):
+    rows = [log_row(line(), o, partition=p) for p in (0, 1) for o in range(4)]
+    tables = write_tables(spark, tmp_path / "t", action_log=rows, topic_offset=[("user_action_log", 0, 3)])
+    log, seen = spark.read.parquet(f"{tables}/action_log.parquet"), []
+
+    def fails(_):
+        raise ValueError
+
+    for handle in (fails, lambda records: seen.append(records.count())):
+        stored = DailyStore(spark, tables, str(tmp_path / "store"))
+        try:
+            stored.take_unread(log, handle)
+        except ValueError:
+            assert {r["offset"] for r in stored.positions().collect()} == {3}
+    stored.take_unread(log, lambda records: seen.append(records.count()))
+    assert seen == [5, 0]

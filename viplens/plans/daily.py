@@ -44,8 +44,7 @@ def _day_age(tz: str, as_of):
 
 def _kept_days(spark, tables_dir, tz, condition, store) -> DataFrame:
     counts = daily_new_vips(spark, tables_dir, tz).where(condition)
-    if store:
-        DailyStore(spark, tables_dir, store).upsert_counts(counts)
+    DailyStore(spark, tables_dir, store).upsert_counts(counts)
     return counts
 
 
@@ -54,7 +53,8 @@ def settled_daily_new_vips(
 ) -> DataFrame:
     """Daily counts whose day began at least 48 hours before `as_of` (default: now).
 
-    They are also merged into the stored totals in `store`, if given.
+    They are also merged into the stored totals in `store`, by default a new
+    folder under the session's checkpoints.
     """
     return _kept_days(spark, tables_dir, tz, _day_age(tz, as_of) >= SETTLED_AGE_S, store)
 
@@ -64,7 +64,8 @@ def recent_daily_new_vips(
 ) -> DataFrame:
     """Daily counts of the last two days before `as_of`, future days included.
 
-    They are also merged into the stored totals in `store`, if given.
+    They are also merged into the stored totals in `store`, by default a new
+    folder under the session's checkpoints.
     """
     return _kept_days(spark, tables_dir, tz, _day_age(tz, as_of) < SETTLED_AGE_S, store)
 

@@ -13,6 +13,7 @@ from viplens.plans.topic import merge_positions, next_positions
 from viplens.schemas import ACTION_TOPIC
 from viplens.session import checkpoint_root
 from viplens.sinks.snapshots import Snapshots
+from viplens.sources.log import from_stored_positions
 from viplens.sources.tables import read_table
 
 
@@ -43,6 +44,15 @@ class DailyStore:
         """Replace the stored totals of the (region, dt) in `new_counts`."""
         self.save(counts=merge_daily_counts(self.counts(), new_counts))
 
+    def take_unread(self, log: DataFrame, handle, topic: str = ACTION_TOPIC) -> None:
+        """Pass the records past the stored positions to `handle`, then store where to go on.
+
+        If `handle` fails, the positions stay, and the next call passes the same records again.
+        """
+        unread = from_stored_positions(log, self.positions(), topic)
+        handle(unread)
+        self.save_positions(unread, topic)
+
     def save_positions(self, read: DataFrame, topic: str = ACTION_TOPIC) -> None:
         """Store where to go on after `read`; call it once those records are dealt with."""
         self.save(positions=merge_positions(self.positions(), next_positions(read, topic)))
