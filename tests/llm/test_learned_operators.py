@@ -62,6 +62,29 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert quality.judge_quality(docs, docs.limit(0).select("doc_id")).where("keep").count() == 324
 
 
+def test_wrong_word_sequences_are_rejected(spark):
+    # Made-up language: each word has three that may follow it.
+    draw, words = random.Random(8), [f"{a}{b}" for a in "karo meli sunt".split() for b in "ba ce di fo gu".split()]
+    follow = {w: draw.sample(words, 3) for w in words}
+
+    def clean():
+        text = [draw.choice(words)]
+        while len(text) < 120:
+            text.append(draw.choice(follow[text[-1]]))
+        return text
+
+    rows = [(i, clean()) for i in range(300)]
+    rows += [(1000 + i, draw.sample(t, len(t))) for i, t in rows[200:240]] + [(7, rows[7][1])]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in rows], "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 200").select("doc_id")
+    whole = quality.judge_quality(docs, trusted).orderBy("doc_id").collect()
+    assert sum(r["keep"] for r in whole if r["doc_id"] < 1000) >= 297
+    assert not any(r["keep"] for r in whole if r["doc_id"] >= 1000)
+    parts = quality.judge_quality(docs, trusted, shard_entries=20).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["keep"]) for r in parts] == [(r["doc_id"], r["keep"]) for r in whole]
+    assert all(math.isclose(a["perplexity"], b["perplexity"]) for a, b in zip(parts, whole, strict=True))
+
+
 def test_neighbours_reach_recall_and_break_ties_by_key(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(2000, 16)).astype(np.float32)

@@ -1,20 +1,27 @@
 """Quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-An interpolated modified Kneser-Ney model of four-character sequences is
-trained on trusted texts. Spark counts the sequences, sharded by sequence.
-There are `SYMBOLS` kinds of characters, so the model has a fixed number of
-entries (20 MB) for any corpus and goes to every task whole. A text is kept if
-its perplexity lies in the range that nearly all trusted texts of its language
-have.
+An interpolated modified Kneser-Ney model of words and word pairs is trained on
+trusted texts. Words it does not know cost what their characters cost under a
+small model of four-character sequences. A text is kept if its perplexity, and
+that of its characters alone, lie in the ranges that nearly all trusted texts
+of its language have.
+
+Word counts grow with the trusted text, so they stay in Spark, sharded by word
+pair, and so does the model made from them. Its entries are differences: a
+known pair costs so much more or less than its words do alone. A text's cost is
+therefore a plain sum over all entries it meets, and shards of the model of
+bounded size can join the texts one after another.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viplens.llm.frames import in_batches, settled, small_side
-from viplens.llm.shingles import pieces
+from viplens.llm.shingles import MIX, pieces, scramble, words_in
 
 ORDER = 4
 
@@ -38,6 +45,21 @@ def _symbols() -> np.ndarray:
 
 SYMBOL = _symbols()
 
+# A code for each byte of a word: capitals differ from small letters, and white
+# space ends a word.
+WORD_BYTES = scramble(np.arange(1, 257, dtype=np.uint64))
+WORD_BYTES[[9, 10, 11, 12, 13, 32]] = 0
+
+# Words are told apart by 48 bits, which take less room in a shuffle than 64.
+WORD_BITS = np.uint64((1 << 48) - 1)
+
+# Entries of the model that meet the texts at once, some 50 MB in each task. A
+# larger model takes several passes over the texts.
+SHARD_ENTRIES = 3_000_000
+
+# One of so many trusted texts is kept from the model, to find the usual range.
+RANGE_SHARE = 4
+
 # Characters of average trusted text that each text's perplexity starts from,
 # so that a few odd characters do not condemn a short text.
 PRIOR = 100
@@ -50,15 +72,13 @@ OUTSIDE = 0.001
 MARGIN = 1.05
 
 
-def sequences(texts: pa.Array):
-    """Yield, for runs of texts, the codes of all four-character sequences and each text's bounds in them."""
-    for data, cuts in pieces(texts):
-        kind = SYMBOL[data]
-        code = np.zeros(max(len(kind) - ORDER + 1, 0), np.int32)
-        for i in range(ORDER):
-            code = code * SYMBOLS + kind[i : i + len(code)]
-        last = np.maximum(cuts[1:] - ORDER + 1, cuts[:-1])
-        yield code, cuts[:-1], last
+def sequences(data: np.ndarray) -> np.ndarray:
+    """The code of the four-character sequence that begins at each byte but the last three."""
+    kind = SYMBOL[data]
+    code = np.zeros(max(len(kind) - ORDER + 1, 0), np.int32)
+    for i in range(ORDER):
+        code = code * SYMBOLS + kind[i : i + len(code)]
+    return code
 
 
 def count_sequences(texts: DataFrame) -> np.ndarray:
@@ -67,13 +87,12 @@ def count_sequences(texts: DataFrame) -> np.ndarray:
     def counted(batches):
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
-            for code, first, last in sequences(batch.column(0)):
-                inside = np.zeros(len(code) + 1, np.int32)
-                full = last > first
-                inside[first[full]] += 1
-                inside[last[full]] -= 1
-                code = code[np.cumsum(inside[:-1]) > 0]
-                found, times = np.unique(code, return_counts=True)
+            for data, cuts in pieces(batch.column(0)):
+                code, inside = sequences(data), np.zeros(len(data) + 1, np.int32)
+                last = np.maximum(cuts[1:] - ORDER + 1, cuts[:-1])
+                np.add.at(inside, cuts[:-1], 1)
+                np.add.at(inside, last, -1)
+                found, times = np.unique(code[np.cumsum(inside)[: len(code)] > 0], return_counts=True)
                 counts[found] += times
         found = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(found), pa.array(counts[found])], names=["sequence", "times"])
@@ -85,6 +104,14 @@ def count_sequences(texts: DataFrame) -> np.ndarray:
     return counts.reshape([SYMBOLS] * ORDER)
 
 
+def discounts(once: int, twice: int, thrice: int, four: int) -> list:
+    """What to take off counts of 0, 1, 2 and more, from how many things were seen once to four times."""
+    once, twice, thrice, four = (max(n, 1) for n in (once, twice, thrice, four))
+    share = once / (once + 2 * twice)
+    found = [0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]
+    return [float(min(max(d, 0), most)) for most, d in enumerate(found)]
+
+
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """The probability of each last symbol after those before it, from counts of sequences.
 
@@ -94,68 +121,241 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     if not counts.ndim:
         return np.float64(1 / SYMBOLS)
     lower = kneser_ney(np.count_nonzero(counts, axis=0) if counts.ndim > 1 else np.array(0))
-    once, twice, thrice, four = (max(int((counts == n).sum()), 1) for n in (1, 2, 3, 4))
-    share = once / (once + 2 * twice)
-    discounts = [0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]
-    discount = np.minimum(np.clip(discounts, 0, [0, 1, 2, 3])[np.minimum(counts, 3)], counts)
+    off = discounts(*(int((counts == n).sum()) for n in (1, 2, 3, 4)))
+    discount = np.minimum(np.array(off)[np.minimum(counts, 3)], counts)
     total = counts.sum(-1, keepdims=True)
     freed = np.where(total > 0, discount.sum(-1, keepdims=True), 1)
     return (counts - discount + freed * lower) / np.maximum(total, 1)
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Add the `perplexity` of the column `text` of `docs`, by a model of the same column of `trusted`."""
-    counts = count_sequences(trusted)
-    bits = -np.log2(np.maximum(kneser_ney(counts), 1e-12))
-    usual = float((bits * counts).sum() / max(counts.sum(), 1))
-    bits = docs.sparkSession.sparkContext.broadcast(bits.astype(np.float32).ravel())
-    at, names = docs.columns.index("text"), [c for c in docs.columns if c != "text"]
+def placed_words(texts: pa.Array):
+    """Yield what `words_in` does, with the word before each (0 at the start of a text) and each word's text."""
+    for data, cuts, words, start, end in words_in(texts, WORD_BYTES):
+        words, of = words & WORD_BITS, np.searchsorted(cuts, start, "right") - 1
+        before = np.append(np.uint64(0), words[:-1])[: len(words)]
+        before[np.append(True, of[1:] != of[:-1])[: len(words)]] = 0
+        yield data, cuts, words, start, end, before, of
+
+
+def pair_codes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash for each pair of words."""
+    return scramble(before * MIX[1] + words)
 
-    def scored(batches):
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Words and repeated pairs of words in the column `text`: word, before, times, contexts.
+
+    A row without `before` counts the word itself, and in `contexts` the
+    different words before it. Pairs seen only once are left out.
+    """
+
+    def counted(batches):
         for batch in batches:
-            found = []
-            for code, first, last in sequences(batch.column(at)):
-                sums = np.append(0, np.cumsum(bits.value[code], dtype=np.float64))
-                last, first = np.minimum(last, len(code)), np.minimum(first, len(code))
-                mean = (sums[last] - sums[first] + PRIOR * usual) / (last - first + PRIOR)
-                found.append(np.exp2(mean))
-            found = pa.array(np.concatenate(found) if found else np.zeros(0))
-            yield pa.record_batch([*(batch.column(c) for c in names), found], names=[*names, "perplexity"])
+            for _, _, words, _, _, before, _ in placed_words(batch.column(0)):
+                _, at, times = np.unique(pair_codes(before, words), return_index=True, return_counts=True)
+                yield pa.record_batch(
+                    [words[at].view(np.int64), before[at].view(np.int64), times.astype(np.int32)],
+                    names=["word", "before", "times"],
+                )
+
+    partial = in_batches(texts.select("text"), counted, "word long, before long, times int")
+    pairs = partial.groupBy("word", "before").agg(F.sum("times").alias("times"))
+    itself = F.struct(F.lit(None).cast("long").alias("before"), F.lit(1).alias("contexts"))
+    pair = F.struct("before", F.lit(0).alias("contexts"))
+    both = F.when(F.col("times") > 1, F.array(itself, pair)).otherwise(F.array(itself))
+    return (
+        pairs.select("word", "times", F.explode(both).alias("as"))
+        .groupBy("word", "as.before")
+        .agg(F.sum("times").alias("times"), F.sum("as.contexts").alias("contexts"))
+    )
+
+
+def less(count: Column, off: list) -> Column:
+    """A count with its discount taken off."""
+    return count - F.when(count == 1, off[1]).when(count == 2, off[2]).otherwise(off[3])
+
+
+def word_model(texts: DataFrame) -> tuple:
+    """The entries of the word model, and the bits that any unknown word costs besides its characters.
 
+    Entries have the columns word, before, cost and after, in bits. Without
+    `before`, `cost` is that of the word, and `after` that of leaving the known
+    pairs at the next word. With it, `cost` is what the pair costs more than
+    the two say. Words seen once count as unknown.
+    """
+    counts = settled(count_words(texts))
+    word, times, contexts = F.col("before").isNull(), F.col("times"), F.col("contexts")
+    seen = lambda of, n: F.count_if(of == n)
+    sums = counts.agg(
+        F.sum(F.when(word, contexts)),
+        F.count_if(~word),
+        *(seen(F.when(word, contexts), n) for n in (1, 2, 3, 4)),
+        *(seen(F.when(~word, times), n) for n in (2, 3, 4)),
+    ).first()
+    total = sums[0] or 0
+    off_word, off_pair = discounts(*sums[2:6]), discounts(total - sums[1], *sums[6:])
+    chance = less(contexts, off_word) / F.lit(float(max(total, 1)))
+    words = counts.where(word & (times > 1)).select("word", times.alias("all"), chance.alias("chance"))
+    words = settled(words.where("chance > 0"))
+    unknown = max(1 - (words.agg(F.sum("chance")).first()[0] or 0), 1 / (total + 2))
+
+    pairs = counts.where(~word).select("word", "before", less(times, off_pair).alias("kept"))
+    left = pairs.groupBy("before").agg(F.sum("kept").alias("kept")).withColumnRenamed("before", "word")
+    free = F.greatest(1 - F.coalesce("kept", F.lit(0.0)) / F.col("all"), 1 / (F.col("all") + 1))
+    words = settled(words.join(left, "word", "left").select("word", "all", "chance", free.alias("free")))
+    first = small_side(words.select(F.col("word").alias("before"), "all", "free"))
+    pairs = pairs.join(first, "before").join(small_side(words.select("word", "chance")), "word")
+    alone = F.col("free") * F.col("chance")
+    bits = lambda p: (-F.log2(p)).cast("float")
+    none = F.lit(None).cast("long").alias("before")
+    entries = words.select("word", none, bits(F.col("chance")).alias("cost"), bits(F.col("free")).alias("after")).union(
+        pairs.select("word", "before", bits((F.col("kept") / F.col("all") + alone) / alone), F.lit(0.0).cast("float"))
+    )
+    return settled(entries), float(-np.log2(unknown))
+
+
+def shard_arrays(entries: DataFrame) -> tuple:
+    """A shard of the model as arrays sorted for lookup: words, cost, after; pairs, cost."""
+    found = entries.toPandas()
+    word = found["before"].isna().to_numpy()
+    codes = found["word"].to_numpy(np.int64).view(np.uint64)
+    pairs = pair_codes(found["before"][~word].to_numpy(np.int64).view(np.uint64), codes[~word])
+    cost, after = found["cost"].to_numpy(np.float32), found["after"].to_numpy(np.float32)
+    order, pair_order = np.argsort(codes[word]), np.argsort(pairs)
+    return codes[word][order], cost[word][order], after[word][order], pairs[pair_order], cost[~word][pair_order]
+
+
+def look_up(known: np.ndarray, codes: np.ndarray) -> tuple:
+    """Which of the codes are known, and their places."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    found = np.flatnonzero(known[place] == codes)
+    return found, place[found]
+
+
+def text_costs(texts: pa.Array, letters: np.ndarray, unknown: float, shard: tuple, first: bool) -> tuple:
+    """For each text the bits that its characters cost, what its words change in that, and its bytes.
+
+    The change is that by one shard of the model. The first shard takes all
+    words as unknown, and any shard corrects that for the words it knows.
+    """
+    known, cost, after, pairs, pair_cost = shard
+    found = [(np.zeros(0), np.zeros(0), np.zeros(0, np.int64))]
+    for data, cuts, words, start, end, before, of in placed_words(texts):
+        each = np.zeros(len(data) + 1)
+        each[ORDER - 1 : len(data)] = letters[sequences(data)]
+        for i in range(ORDER - 1):  # the first characters of a text have no sequence of their own
+            each[np.minimum(cuts[:-1] + i, len(data))] = 0
+        sums = np.append(0, np.cumsum(each))
+        change = np.full(len(words), unknown if first else 0.0)
+        at, place = look_up(known, words)  # a known word costs its own bits instead of its characters'
+        change[at] += cost[place] - unknown - (sums[end[at]] - sums[start[at]])
+        at, place = look_up(known, before)
+        change[at] += after[place]
+        at, place = look_up(pairs, pair_codes(before, words))
+        change[at] += pair_cost[place]
+        found.append((sums[cuts[1:]] - sums[cuts[:-1]], np.bincount(of, change, len(cuts) - 1), np.diff(cuts)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def text_bits(docs: DataFrame, trusted: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
+    """The costs of `text_costs` for the column `text` of `docs`, by a model of the same column of `trusted`.
+
+    The text gives way to the columns letters, change and bytes.
+    """
+    context = docs.sparkSession.sparkContext
+    letters = -np.log2(np.maximum(kneser_ney(count_sequences(trusted)), 1e-12)).astype(np.float32).ravel()
+    letters, (entries, unknown) = context.broadcast(letters), word_model(trusted)
+    names = [c for c in docs.columns if c != "text"]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    return in_batches(docs, scored, f"{schema}, perplexity double")
+    shards, sums = -(-entries.count() // shard_entries) or 1, []
+    for number in range(shards):
+        own = entries.where(F.pmod(F.xxhash64("word", "before"), F.lit(shards)) == number)
+        shard = context.broadcast(shard_arrays(own))
+
+        def costs(batches, shard=shard, first=number == 0):
+            for batch in batches:
+                found = text_costs(batch.column("text"), letters.value, unknown, shard.value, first)
+                columns = [*(batch.column(c) for c in [*names, "check"]), *map(pa.array, found)]
+                yield pa.record_batch(columns, names=[*names, "check", "letters", "change", "bytes"])
+
+        checked = docs.withColumn("check", F.xxhash64("text"))
+        sums.append(settled(in_batches(checked, costs, f"{schema}, check long, letters double, change double, bytes long")))
+        shard.unpersist()
+    if shards == 1:
+        return sums[0].drop("check")
+    # Repeated rows have equal sums in each pass.
+    copies = (F.count(F.lit(1)) / shards).cast("int")
+    return (
+        reduce(DataFrame.union, sums)
+        .groupBy(*names, "check", "bytes")
+        .agg(F.max("letters").alias("letters"), (F.sum("change") / copies).alias("change"), copies.alias("copies"))
+        .select(*names, "letters", "change", "bytes", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .drop("copy")
+    )
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang"
+    docs: DataFrame,
+    trusted: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    language: str = "lang",
+    shard_entries: int = SHARD_ENTRIES,
 ) -> DataFrame:
-    """Whether each text reads like trusted text: key, language, perplexity, low, high, keep.
+    """Whether each text reads like trusted text: key, language, perplexity, high, letters, letter_range, keep.
 
-    `trusted` has the keys of trusted documents. `low` and `high` bound the
-    perplexities of the trusted texts in the same language; a language without
-    any, or null, is held to the bounds of all trusted texts. Null and empty
-    texts have the usual perplexity and are kept. Without any trusted text all
-    documents are kept.
+    `trusted` has the keys of trusted documents; three quarters of them train
+    the word model and the others show what is usual. `perplexity` is that of a
+    character by the whole model, and must not exceed `high`; `letters` is that
+    by characters alone, and must lie in `letter_range`. The range is that of
+    the trusted texts in the same language; a language without any, or null,
+    has that of all trusted texts. `high` is the higher one of the two, as few
+    texts say little on rare words. Null and empty texts are as usual and kept.
+    Without any trusted text all documents are kept. Repeated rows are judged
+    alike. The model joins the texts in shards of about `shard_entries`
+    entries, which do not change the result.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
-    trusted = small_side(trusted.select(F.col(key).alias("key")).distinct())
-    scores = settled(perplexities(docs, docs.join(trusted, "key", "left_semi")))
-    ends = F.percentile_approx("perplexity", F.array(F.lit(OUTSIDE), F.lit(1 - OUTSIDE)), F.lit(100_000))
-    seen = scores.join(trusted, "key", "left_semi")
-    usual = settled(seen.agg(ends.alias("all_")))
-    ranges = settled(seen.where("language is not null").groupBy("language").agg(ends.alias("own_")))
-    bounds = F.coalesce("own_", "all_")
-    low, high = bounds[0] / MARGIN, bounds[1] * MARGIN
-    inside = F.col("perplexity").between(low, high)
-    return (
-        scores.join(F.broadcast(ranges), "language", "left")
-        .crossJoin(F.broadcast(usual))
-        .select(
-            F.col("key").alias(key),
-            F.col("language").alias(language),
-            "perplexity",
-            low.alias("low"),
-            high.alias("high"),
-            F.coalesce(inside, F.lit(True)).alias("keep"),
+    trusted = small_side(settled(trusted.select(F.col(key).alias("key")).distinct()))
+    for_range = F.pmod(F.xxhash64("key"), F.lit(RANGE_SHARE)) == 0
+    costs = text_bits(docs, docs.join(trusted.where(~for_range), "key", "left_semi"), shard_entries)
+    seen = costs.join(trusted, "key", "left_semi")
+    size, letters, own_size, own = seen.agg(
+        F.sum("bytes"),
+        F.sum("letters"),
+        F.sum(F.when(for_range, F.col("bytes"))),
+        F.sum(F.when(for_range, F.col("letters") + F.col("change"))),
+    ).first()
+
+    def perplexity(bits, usual):
+        return F.pow(F.lit(2.0), (bits + PRIOR * usual) / (F.col("bytes") + PRIOR))
+
+    def judged(frame):
+        both = perplexity(F.col("letters") + F.col("change"), own / own_size if own_size else 0.0)
+        return frame.withColumn("perplexity", both).withColumn(
+            "letters", perplexity(F.col("letters"), letters / size if size else 0.0)
         )
+
+    end = lambda of, share: F.percentile_approx(of, F.lit(share), F.lit(100_000))
+    ends = F.struct(
+        end("letters", OUTSIDE).alias("low"),
+        end("letters", 1 - OUTSIDE).alias("high"),
+        end(F.when(for_range, F.col("perplexity")), 1 - OUTSIDE).alias("words"),
+    )
+    seen = judged(seen)
+    of_all = [F.lit(x).cast("double") for x in seen.agg(ends).first()[0]]
+    ranges = settled(seen.where("language is not null").groupBy("language").agg(ends.alias("own")))
+    low, high = F.coalesce("own.low", of_all[0]) / MARGIN, F.coalesce("own.high", of_all[1]) * MARGIN
+    most = F.greatest("own.words", of_all[2]) * MARGIN
+    usual = F.coalesce(F.col("letters").between(low, high), F.lit(True))
+    return judged(costs).join(F.broadcast(ranges), "language", "left").select(
+        F.col("key").alias(key),
+        F.col("language").alias(language),
+        "perplexity",
+        most.alias("high"),
+        "letters",
+        F.array(low, high).alias("letter_range"),
+        (usual & F.coalesce(F.col("perplexity") <= most, F.lit(True))).alias("keep"),
     )

@@ -54,8 +54,8 @@ def pieces(texts: pa.Array):
         first = last
 
 
-def word_hashes(texts: pa.Array, byte_codes: np.ndarray = BYTE_CODES, head: int | None = None):
-    """Yield the word hashes of each text in turn.
+def words_in(texts: pa.Array, byte_codes: np.ndarray = BYTE_CODES, head: int | None = None):
+    """Yield, for runs of texts, their bytes and bounds, and the hash, start and end of each word.
 
     Words are runs of bytes whose code is not 0; by default all but ASCII white
     space, with A to Z like a to z. With `head`, only so many bytes at the start
@@ -64,7 +64,8 @@ def word_hashes(texts: pa.Array, byte_codes: np.ndarray = BYTE_CODES, head: int
     for data, cuts in pieces(texts):
         codes = byte_codes[data]
         if not len(codes):
-            yield from [np.zeros(0, np.uint64)] * (len(cuts) - 1)
+            none = np.zeros(0, np.int64)
+            yield data, cuts, none.view(np.uint64), none, none
             continue
         inside, cut = codes != 0, np.zeros(len(codes) + 1, bool)
         cut[cuts] = True
@@ -74,7 +75,12 @@ def word_hashes(texts: pa.Array, byte_codes: np.ndarray = BYTE_CODES, head: int
             end = np.minimum(end, start + head)
         up, down = _powers(max(PIECE, len(codes)))
         sums = np.append(np.uint64(0), np.cumsum(codes * up[: len(codes)]))
-        words = scramble((sums[end] - sums[start]) * down[start])
+        yield data, cuts, scramble((sums[end] - sums[start]) * down[start]), start, end
+
+
+def word_hashes(texts: pa.Array, byte_codes: np.ndarray = BYTE_CODES, head: int | None = None):
+    """Yield the word hashes of each text in turn; words are those of `words_in`."""
+    for _, cuts, words, start, _ in words_in(texts, byte_codes, head):
         yield from np.split(words, np.searchsorted(start, cuts[1:-1]))
 
 
