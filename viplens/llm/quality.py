@@ -122,10 +122,14 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
         return np.float64(1 / SYMBOLS)
     lower = kneser_ney(np.count_nonzero(counts, axis=0) if counts.ndim > 1 else np.array(0))
     off = discounts(*(int((counts == n).sum()) for n in (1, 2, 3, 4)))
-    discount = np.minimum(np.array(off)[np.minimum(counts, 3)], counts)
+    chance = np.array(off)[np.minimum(counts, 3).astype(np.int8)]  # the discounts, at first
+    np.minimum(chance, counts, out=chance)
     total = counts.sum(-1, keepdims=True)
-    freed = np.where(total > 0, discount.sum(-1, keepdims=True), 1)
-    return (counts - discount + freed * lower) / np.maximum(total, 1)
+    freed = np.where(total > 0, chance.sum(-1, keepdims=True), 1)
+    np.subtract(counts, chance, out=chance)
+    chance += freed * lower
+    chance /= np.maximum(total, 1)
+    return chance
 
 
 def placed_words(texts: pa.Array):
@@ -203,8 +207,8 @@ def word_model(texts: DataFrame) -> tuple:
     left = pairs.groupBy("before").agg(F.sum("kept").alias("kept")).withColumnRenamed("before", "word")
     free = F.greatest(1 - F.coalesce("kept", F.lit(0.0)) / F.col("all"), 1 / (F.col("all") + 1))
     words = settled(words.join(left, "word", "left").select("word", "all", "chance", free.alias("free")))
-    first = small_side(words.select(F.col("word").alias("before"), "all", "free"))
-    pairs = pairs.join(first, "before").join(small_side(words.select("word", "chance")), "word")
+    first = words.select(F.col("word").alias("before"), "all", "free")
+    pairs = pairs.join(first, "before").join(words.select("word", "chance"), "word")
     alone = F.col("free") * F.col("chance")
     bits = lambda p: (-F.log2(p)).cast("float")
     none = F.lit(None).cast("long").alias("before")
@@ -216,11 +220,11 @@ def word_model(texts: DataFrame) -> tuple:
 
 def shard_arrays(entries: DataFrame) -> tuple:
     """A shard of the model as arrays sorted for lookup: words, cost, after; pairs, cost."""
-    found = entries.toPandas()
-    word = found["before"].isna().to_numpy()
-    codes = found["word"].to_numpy(np.int64).view(np.uint64)
-    pairs = pair_codes(found["before"][~word].to_numpy(np.int64).view(np.uint64), codes[~word])
-    cost, after = found["cost"].to_numpy(np.float32), found["after"].to_numpy(np.float32)
+    found = entries.toArrow()
+    word = found["before"].is_null().to_numpy()
+    codes, before, cost, after = (found[c].fill_null(0).to_numpy() for c in ("word", "before", "cost", "after"))
+    codes = codes.view(np.uint64)
+    pairs = pair_codes(before[~word].view(np.uint64), codes[~word])
     order, pair_order = np.argsort(codes[word]), np.argsort(pairs)
     return codes[word][order], cost[word][order], after[word][order], pairs[pair_order], cost[~word][pair_order]
 
