@@ -50,8 +50,9 @@ SYMBOL = _symbols()
 WORD_BYTES = scramble(np.arange(1, 257, dtype=np.uint64))
 WORD_BYTES[[9, 10, 11, 12, 13, 32]] = 0
 
-# Words are told apart by 48 bits, which take less room in a shuffle than 64.
-WORD_BITS = np.uint64((1 << 48) - 1)
+# Words are told apart by 40 bits, which take less room in a shuffle than 64. Of
+# a billion words, one in a thousand then shares its code with another.
+WORD_BITS = np.uint64((1 << 40) - 1)
 
 # Entries of the model that meet the texts at once, some 50 MB in each task. A
 # larger model takes several passes over the texts.
@@ -203,17 +204,19 @@ def word_model(texts: DataFrame) -> tuple:
     words = settled(words.where("chance > 0"))
     unknown = max(1 - (words.agg(F.sum("chance")).first()[0] or 0), 1 / (total + 2))
 
-    pairs = counts.where(~word).select("word", "before", less(times, off_pair).alias("kept"))
-    left = pairs.groupBy("before").agg(F.sum("kept").alias("kept")).withColumnRenamed("before", "word")
+    kept = F.sum(less(times, off_pair)).alias("kept")
+    left = counts.where(~word).groupBy("before").agg(kept).withColumnRenamed("before", "word")
     free = F.greatest(1 - F.coalesce("kept", F.lit(0.0)) / F.col("all"), 1 / (F.col("all") + 1))
     words = settled(words.join(left, "word", "left").select("word", "all", "chance", free.alias("free")))
+    # How much likelier a pair is than its words alone: 1 + gain / chance of the word.
+    gain = (less(times, off_pair) / (F.col("all") * F.col("free"))).cast("float").alias("gain")
     first = words.select(F.col("word").alias("before"), "all", "free")
-    pairs = pairs.join(first, "before").join(words.select("word", "chance"), "word")
-    alone = F.col("free") * F.col("chance")
+    pairs = counts.where(~word).select("word", "before", "times").join(first, "before").select("word", "before", gain)
+    pairs = pairs.join(words.select("word", F.col("chance").cast("float").alias("chance")), "word")
     bits = lambda p: (-F.log2(p)).cast("float")
     none = F.lit(None).cast("long").alias("before")
     entries = words.select("word", none, bits(F.col("chance")).alias("cost"), bits(F.col("free")).alias("after")).union(
-        pairs.select("word", "before", bits((F.col("kept") / F.col("all") + alone) / alone), F.lit(0.0).cast("float"))
+        pairs.select("word", "before", bits(1 + F.col("gain") / F.col("chance")), F.lit(0.0).cast("float"))
     )
     return settled(entries), float(-np.log2(unknown))
 
