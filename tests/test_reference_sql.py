@@ -7,7 +7,7 @@ import pytest
 from tests.duck import compare
 from viplens.plans import alerts, alerts_sql, cleansing, cleansing_sql, daily, daily_sql
 from viplens.plans import behaviour, behaviour_sql, insights, insights_sql, membership, membership_sql
-from viplens.plans import topic, topic_sql
+from viplens.plans import accounts, accounts_sql, topic, topic_sql, viewing, viewing_sql
 from viplens.streaming import closing
 
 AS_OF = "2026-03-30T00:00:00Z"
@@ -30,7 +30,14 @@ CASES = {
 }
 CASES["stream_closed_daily_totals"] = (closing.stream_closed_daily_totals, daily_sql.CLOSED_DAILY_TOTALS_SQL)
 CASES["catch_up_daily_new_vips"] = (daily.catch_up_daily_new_vips, daily_sql.CATCH_UP_DAILY_NEW_VIPS_SQL)
-for _mod, _sql in [(behaviour, behaviour_sql), (cleansing, cleansing_sql), (alerts, alerts_sql), (topic, topic_sql)]:
+for _mod, _sql in [
+    (accounts, accounts_sql),
+    (alerts, alerts_sql),
+    (behaviour, behaviour_sql),
+    (cleansing, cleansing_sql),
+    (topic, topic_sql),
+    (viewing, viewing_sql),
+]:
     for _name in dir(_sql):
         if _name.endswith("_SQL"):
             _job = _name[: -len("_SQL")].lower()

@@ -53,6 +53,17 @@ def raw_purchases(log: DataFrame, tz: str = "UTC") -> DataFrame:
     return one_per_position(raw_purchase_rows(action_records(log), tz))
 
 
+def accepted_rows(
+    spark: SparkSession, tables_dir: str, tz: str = "UTC", event_keys=None, carry=("timestamp",)
+) -> DataFrame:
+    """Accepted, cleansed records as landed; a record landed twice has two rows.
+
+    For jobs whose result repeats do not change. `event_keys` and `carry` are
+    those of `parse_records`.
+    """
+    return accepted(parse_records(action_records(log_table(spark, tables_dir)), tz, carry, event_keys))
+
+
 def accepted_records(
     spark: SparkSession,
     tables_dir: str,
@@ -66,7 +77,7 @@ def accepted_records(
     happen before the position deduplication so its shuffle carries only what
     the job needs.
     """
-    parsed = accepted(parse_records(action_records(log_table(spark, tables_dir)), tz, event_keys=event_keys))
+    parsed = accepted_rows(spark, tables_dir, tz, event_keys)
     if columns is not None:
         parsed = parsed.select(*dict.fromkeys(POSITION + list(columns)))
     return one_per_position(parsed)

@@ -19,6 +19,7 @@ UNKNOWN_REGION = "未知"
 PURCHASE = "completeOrder"
 ORDER_PAGE = "enterOrderPage"
 VIDEO_START = "startVideo"
+VIDEO_END = "endVideo"
 
 # Kafka-style record columns of the landed log.
 LOG_SCHEMA = StructType(
