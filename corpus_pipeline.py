@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viplens.llm import decontaminate, mixing, near_duplicates, quality, shards
-from viplens.llm.frames import free_name, settled, small_side
-from viplens.session import checkpoint_root
+from viplens.llm.frames import free_name, small_side
+from viplens.session import checkpoint_root, settled
 from viplens.sources.tables import read_table
 
 SHARDS = 40

@@ -9,7 +9,8 @@ window must lie, and the words there are compared with the window exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import ascii_lower, settled
+from viplens.llm.frames import ascii_lower, small_side
+from viplens.session import settled
 
 WINDOW_WORDS = 13
 
@@ -41,7 +42,7 @@ def _rarest_first(windows: DataFrame, docs: DataFrame) -> DataFrame:
     known = settled(words.select("word").distinct())
     seen = (
         docs.select(F.explode("words").alias("word"))
-        .join(F.broadcast(known), "word")
+        .join(small_side(known), "word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("seen"))
     )

@@ -5,8 +5,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viplens.session import checkpoint_root
-
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Rows that a join may broadcast; a larger side is shuffled instead. At up to
@@ -25,17 +23,6 @@ def free_name(name: str, frame: DataFrame) -> str:
     return name
 
 
-def settled(frame: DataFrame) -> DataFrame:
-    """The frame stored in the shared checkpoint folder, so that it is computed once.
-
-    Later steps read the stored rows, also after executors are lost.
-    """
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(frame.sparkSession))
-    return frame.checkpoint()
-
-
 def small_side(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored frame for broadcast if it has at most `limit` rows.
 

@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viplens.llm import decontaminate, line_dedup, middle_fill, mixing, near_duplicates, neighbours, quality
-from viplens.llm import secret_scan, shards, token_count, toxicity, vector_codes, vector_duplicates
-from viplens.llm.frames import settled, small_side
+from viplens.llm import decontaminate, line_dedup, middle_fill, mixing, near_duplicates, neighbours, quality, secret_scan, shards, token_count, toxicity, vector_codes, vector_duplicates
+from viplens.llm.frames import small_side
+from viplens.session import settled
 from viplens.sources.tables import read_table
 
 SHARDS = 40

@@ -10,7 +10,8 @@ the runs: lines that enough documents hold are dropped.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import ascii_lower, settled
+from viplens.llm.frames import ascii_lower
+from viplens.session import settled
 
 # Runs of one level that are merged into a run of the next.
 FAN_OUT = 4

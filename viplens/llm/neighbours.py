@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import complete_vector, in_batches, settled
+from viplens.llm.frames import complete_vector, in_batches
+from viplens.session import settled
 
 # Pivots for each square root of the number of vectors: files then grow no
 # faster than that root, and a query looks at a smaller share of a larger table.

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import in_batches, settled, small_side
+from viplens.llm.frames import in_batches, small_side
 from viplens.llm.shingles import MIX, pieces, scramble, words_in
+from viplens.session import settled
 
 ORDER = 4
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import free_name, settled
+from viplens.llm.frames import free_name
+from viplens.session import settled
 
 # Bytes that storing a document takes besides its text.
 ROW_OVERHEAD = 16

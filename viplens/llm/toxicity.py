@@ -20,8 +20,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import in_batches, settled, small_side
+from viplens.llm.frames import in_batches, small_side
 from viplens.llm.shingles import LETTER_CODES, word_hashes
+from viplens.session import settled
 
 # Bytes of a word that count, from the whole word to ever shorter beginnings.
 HEADS = (None, 8, 5)

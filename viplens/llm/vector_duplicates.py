@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import complete_vector, in_batches, settled
-from viplens.llm.near_duplicates import components
+from viplens.llm.frames import complete_vector, in_batches
 from viplens.llm.neighbours import matrix
+from viplens.operators.links import components
+from viplens.session import settled
 
 # Width of a step, as a multiple of the distance at which vectors link.
 STEP = 10
