@@ -85,6 +85,21 @@ def test_wrong_word_sequences_are_rejected(spark):
     assert all(math.isclose(a["perplexity"], b["perplexity"]) for a, b in zip(parts, whole, strict=True))
 
 
+def test_texts_are_read_once_however_large_the_word_model(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([(i, t) for i, t, _ in invented(50, 5)], "key long, text string")
+    docs = texts.mapInArrow(counted, texts.schema)
+    costs = {n: sorted(map(tuple, quality.text_bits(docs, texts, n).collect())) for n in (1000, 5)}
+    assert read.value == 100
+    assert np.allclose(costs[1000], costs[5])
+
+
 def test_neighbours_reach_recall_and_break_ties_by_key(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(2000, 16)).astype(np.float32)

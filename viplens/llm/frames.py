@@ -32,22 +32,22 @@ def small_side(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
 
 
-def portions(batches):
-    """The same rows in Arrow batches of at most some megabytes; a larger row is on its own."""
+def portions(batches, size: int = BATCH_BYTES):
+    """The same rows in Arrow batches of at most `size` bytes; a larger row is on its own."""
     for batch in batches:
-        step = max(batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1), 1)
+        step = max(batch.num_rows * size // max(batch.nbytes, 1), 1)
         for first in range(0, batch.num_rows, step):
             yield batch.slice(first, step)
 
 
-def in_batches(frame: DataFrame, work, schema: str) -> DataFrame:
+def in_batches(frame: DataFrame, work, schema: str, size: int = BATCH_BYTES) -> DataFrame:
     """`mapInArrow` in small batches, with this package's folder on the Python path of the tasks.
 
     On a cluster whose machines lack that folder, ship the package with the job.
     """
     folder = str(Path(__file__).resolve().parents[2])
     frame.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", folder)
-    return frame.mapInArrow(lambda batches: work(portions(batches)), schema)
+    return frame.mapInArrow(lambda batches: work(portions(batches, size)), schema)
 
 
 def ascii_lower(text: Column) -> Column:

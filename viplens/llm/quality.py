@@ -6,23 +6,27 @@ small model of four-character sequences. A text is kept if its perplexity, and
 that of its characters alone, lie in the ranges that nearly all trusted texts
 of its language have.
 
-Word counts grow with the trusted text, so they stay in Spark, sharded by word
-pair, and so does the model made from them. Its entries are differences: a
-known pair costs so much more or less than its words do alone. A text's cost is
-therefore a plain sum over all entries it meets, and shards of the model of
-bounded size can join the texts one after another.
+Word counts grow with the trusted text, so they stay in Spark, and so does the
+model made from them. Its entries are differences: a known pair costs so much
+more or less than its words do alone. A text's cost is therefore a plain sum
+over all entries it meets. The model lies in files of bounded size, sorted by
+the code of the entry. A task reads its texts once, some megabytes at a time,
+and looks their words up in one file after another.
 """
 
-from functools import reduce
+import re
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viplens.llm.frames import in_batches, small_side
+from viplens.llm.frames import in_batches, remove_folder, small_side
 from viplens.llm.shingles import MIX, pieces, scramble, words_in
-from viplens.session import settled
+from viplens.session import checkpoint_root, settled
 
 ORDER = 4
 
@@ -55,9 +59,14 @@ WORD_BYTES[[9, 10, 11, 12, 13, 32]] = 0
 # a billion words, one in a thousand then shares its code with another.
 WORD_BITS = np.uint64((1 << 40) - 1)
 
-# Entries of the model that meet the texts at once, some 50 MB in each task. A
-# larger model takes several passes over the texts.
-SHARD_ENTRIES = 3_000_000
+# In place of the word before: what a word itself costs, and what leaving its known pairs does.
+ITSELF, AFTER = np.uint64(1 << 41), np.uint64(1 << 42)
+
+# Entries in a file of the model, of which a task holds one at a time: some 12 MB.
+SHARD_ENTRIES = 1_000_000
+
+# Bytes of texts whose words a task looks up together, each time in the whole model.
+LOOKUP_BYTES = 8 << 20
 
 # One of so many trusted texts is kept from the model, to find the usual range.
 RANGE_SHARE = 4
@@ -144,8 +153,8 @@ def placed_words(texts: pa.Array):
 
 
 def pair_codes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A hash for each pair of words."""
-    return scramble(before * MIX[1] + words)
+    """A hash of 63 bits for each pair of words."""
+    return (scramble(before * MIX[1] + words) >> np.uint64(1)).view(np.int64)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -222,49 +231,78 @@ def word_model(texts: DataFrame) -> tuple:
     return settled(entries), float(-np.log2(unknown))
 
 
-def shard_arrays(entries: DataFrame) -> tuple:
-    """A shard of the model as arrays sorted for lookup: words, cost, after; pairs, cost."""
-    found = entries.toArrow()
-    word = found["before"].is_null().to_numpy()
-    codes, before, cost, after = (found[c].fill_null(0).to_numpy() for c in ("word", "before", "cost", "after"))
-    codes = codes.view(np.uint64)
-    pairs = pair_codes(before[~word].view(np.uint64), codes[~word])
-    order, pair_order = np.argsort(codes[word]), np.argsort(pairs)
-    return codes[word][order], cost[word][order], after[word][order], pairs[pair_order], cost[~word][pair_order]
-
-
-def look_up(known: np.ndarray, codes: np.ndarray) -> tuple:
-    """Which of the codes are known, and their places."""
-    if not len(known):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    found = np.flatnonzero(known[place] == codes)
-    return found, place[found]
-
-
-def text_costs(texts: pa.Array, letters: np.ndarray, unknown: float, shard: tuple, first: bool) -> tuple:
-    """For each text the bits that its characters cost, what its words change in that, and its bytes.
+def store_model(entries: DataFrame, shard_entries: int, folder: str) -> tuple:
+    """Write the entries to files of about `shard_entries`, sorted by code; returns their addresses by number.
 
-    The change is that by one shard of the model. The first shard takes all
-    words as unknown, and any shard corrects that for the words it knows.
+    So many first bits of a code as the second value says are the number of its file. A file without entries
+    has no address.
     """
-    known, cost, after, pairs, pair_cost = shard
-    found = [(np.zeros(0), np.zeros(0), np.zeros(0, np.int64))]
-    for data, cuts, words, start, end, before, of in placed_words(texts):
+    bits = max(-(-entries.count() // shard_entries) - 1, 0).bit_length()
+
+    def coded(batches):
+        for batch in batches:
+            word, before, cost, after = (batch.column(c) for c in ("word", "before", "cost", "after"))
+            itself = before.is_null().to_numpy(zero_copy_only=False)
+            word, before = (c.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64) for c in (word, before))
+            codes = [pair_codes(np.where(itself, ITSELF, before), word), pair_codes(AFTER, word[itself])]
+            codes = np.concatenate(codes)
+            costs = np.append(cost.to_numpy(), after.to_numpy()[itself])
+            yield pa.record_batch([codes >> (63 - bits), codes, costs], names=["shard", "code", "cost"])
+
+    rows = in_batches(entries, coded, "shard long, code long, cost float").repartition(1 << bits, "shard")
+    rows.sortWithinPartitions("shard", "code").write.partitionBy("shard").parquet(folder)
+    files = entries.sparkSession.read.parquet(folder).inputFiles() if entries.head(1) else []
+    return {int(re.search(r"/shard=(\d+)/[^/]*$", file)[1]): file for file in files}, bits
+
+
+def look_up(files: dict, bits: int, codes: np.ndarray) -> np.ndarray:
+    """The cost of each code in the stored model; NaN for those it does not know."""
+    order = np.argsort(codes)
+    codes, costs = codes[order], np.full(len(codes), np.nan, np.float32)
+    ends = np.searchsorted(codes, np.arange(1, 1 << bits, dtype=np.int64) << (63 - bits))
+    for shard, (first, last) in enumerate(zip([0, *ends], [*ends, len(codes)], strict=True)):
+        if shard in files and first < last:
+            system, path = FileSystem.from_uri(files[shard])
+            known = pq.read_table(path, filesystem=system, columns=["code", "cost"], partitioning=None, use_threads=False)
+            known, cost = (known[c].to_numpy() for c in ("code", "cost"))
+            place = np.minimum(np.searchsorted(known, codes[first:last]), len(known) - 1)
+            costs[first:last] = np.where(known[place] == codes[first:last], cost[place], np.nan)
+    found = np.empty_like(costs)
+    found[order] = costs
+    return found
+
+
+def text_costs(texts: pa.Array, letters: np.ndarray, unknown: float, files: dict, bits: int) -> tuple:
+    """For each text the bits that its characters cost, what its words change in that, and its bytes."""
+    words, pairs, own, of, sums, sizes = ([] for _ in range(6))
+    rows = 0
+    for data, cuts, codes, start, end, before, text in placed_words(texts):
         each = np.zeros(len(data) + 1)
         each[ORDER - 1 : len(data)] = letters[sequences(data)]
         for i in range(ORDER - 1):  # the first characters of a text have no sequence of their own
             each[np.minimum(cuts[:-1] + i, len(data))] = 0
-        sums = np.append(0, np.cumsum(each))
-        change = np.full(len(words), unknown if first else 0.0)
-        at, place = look_up(known, words)  # a known word costs its own bits instead of its characters'
-        change[at] += cost[place] - unknown - (sums[end[at]] - sums[start[at]])
-        at, place = look_up(known, before)
-        change[at] += after[place]
-        at, place = look_up(pairs, pair_codes(before, words))
-        change[at] += pair_cost[place]
-        found.append((sums[cuts[1:]] - sums[cuts[:-1]], np.bincount(of, change, len(cuts) - 1), np.diff(cuts)))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+        total = np.append(0, np.cumsum(each))
+        words.append(codes)
+        pairs.append(pair_codes(before, codes))
+        own.append(total[end] - total[start])
+        of.append((text + rows).astype(np.int32))
+        sums.append(total[cuts[1:]] - total[cuts[:-1]])
+        sizes.append(np.diff(cuts))
+        rows += len(cuts) - 1
+    if not rows:
+        return np.zeros(0), np.zeros(0), np.zeros(0, np.int64)
+    words, pairs, own, of = map(np.concatenate, (words, pairs, own, of))
+    different, word = np.unique(words, return_inverse=True)
+    word, pairs = word.astype(np.int32), [pair_codes(ITSELF, different), pair_codes(AFTER, different), pairs]
+    found = look_up(files, bits, np.concatenate(pairs))
+    itself, after, pair = np.split(found, [len(different), 2 * len(different)])
+    change, cost = np.full(len(word), unknown), itself[word]
+    known = np.flatnonzero(~np.isnan(cost))  # a known word costs its own bits instead of its characters'
+    change[known] += cost[known] - unknown - own[known]
+    follows = np.flatnonzero(of[1:] == of[:-1])
+    change[follows + 1] += np.nan_to_num(after)[word[follows]]
+    change += np.nan_to_num(pair)
+    return np.concatenate(sums), np.bincount(of, change, rows), np.concatenate(sizes)
 
 
 def text_bits(docs: DataFrame, trusted: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
@@ -272,36 +310,25 @@ def text_bits(docs: DataFrame, trusted: DataFrame, shard_entries: int = SHARD_EN
 
     The text gives way to the columns letters, change and bytes.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     letters = -np.log2(np.maximum(kneser_ney(count_sequences(trusted)), 1e-12)).astype(np.float32).ravel()
-    letters, (entries, unknown) = context.broadcast(letters), word_model(trusted)
+    letters, (entries, unknown) = spark.sparkContext.broadcast(letters), word_model(trusted)
     names = [c for c in docs.columns if c != "text"]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    shards, sums = -(-entries.count() // shard_entries) or 1, []
-    for number in range(shards):
-        own = entries.where(F.pmod(F.xxhash64("word", "before"), F.lit(shards)) == number)
-        shard = context.broadcast(shard_arrays(own))
+    folder = f"{checkpoint_root(spark)}/word-model-{uuid4().hex}"
+    try:
+        files, bits = store_model(entries, shard_entries, folder)
 
-        def costs(batches, shard=shard, first=number == 0):
+        def costs(batches):
             for batch in batches:
-                found = text_costs(batch.column("text"), letters.value, unknown, shard.value, first)
-                columns = [*(batch.column(c) for c in [*names, "check"]), *map(pa.array, found)]
-                yield pa.record_batch(columns, names=[*names, "check", "letters", "change", "bytes"])
-
-        checked = docs.withColumn("check", F.xxhash64("text"))
-        sums.append(settled(in_batches(checked, costs, f"{schema}, check long, letters double, change double, bytes long")))
-        shard.unpersist()
-    if shards == 1:
-        return sums[0].drop("check")
-    # Repeated rows have equal sums in each pass.
-    copies = (F.count(F.lit(1)) / shards).cast("int")
-    return (
-        reduce(DataFrame.union, sums)
-        .groupBy(*names, "check", "bytes")
-        .agg(F.max("letters").alias("letters"), (F.sum("change") / copies).alias("change"), copies.alias("copies"))
-        .select(*names, "letters", "change", "bytes", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        .drop("copy")
-    )
+                found = text_costs(batch.column("text"), letters.value, unknown, files, bits)
+                columns = [*map(batch.column, names), *map(pa.array, found)]
+                yield pa.record_batch(columns, names=[*names, "letters", "change", "bytes"])
+
+        schema += ", letters double, change double, bytes long"
+        return settled(in_batches(docs, costs, schema, LOOKUP_BYTES))
+    finally:
+        remove_folder(spark, folder)
 
 
 def judge_quality(
@@ -322,8 +349,8 @@ def judge_quality(
     has that of all trusted texts. `high` is the higher one of the two, as few
     texts say little on rare words. Null and empty texts are as usual and kept.
     Without any trusted text all documents are kept. Repeated rows are judged
-    alike. The model joins the texts in shards of about `shard_entries`
-    entries, which do not change the result.
+    alike. The model is stored in files of about `shard_entries` entries, which
+    do not change the result; tasks read them from the checkpoint folder.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
     trusted = small_side(settled(trusted.select(F.col(key).alias("key")).distinct()))
