@@ -102,6 +102,21 @@ def test_late_visits_join_bursts_and_purchases_withdraw_alerts(spark, tmp_path):
     assert sorted((r["uid"], r["burst_start"] - BASE, r["burst_end"] - BASE, r["visits"]) for r in at_once) == seen[4]
 
 
+def test_users_share_rows_of_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bursts, "STATE_ROWS", 4)
+    # Made-up visits: every user has one burst, and every third one buys.
+    rows = [visit(f"u{u}", u + s, 10 * u + s) for u in range(60) for s in range(3)]
+    rows += [visit(f"u{u}", u + 5, 10 * u + 5, "completeOrder") for u in range(0, 60, 3)]
+    tables = write_tables(spark, tmp_path / "tables", action_log=rows)
+    query = bursts.start_unpaid_order_bursts(spark, tables, str(tmp_path / "job"), trigger=jobs.AVAILABLE_NOW)
+    jobs.finish(query)
+    held = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if "State" in o["operatorName"]]
+    assert max(held) <= 4
+    found = bursts.read_unpaid_order_bursts(spark, tables, str(tmp_path / "job")).collect()
+    expected = [(f"u{u}", BASE + u, BASE + u + 2, 3) for u in range(60) if u % 3]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def purchase(event_time, arrived, offset, partition=0):
     return log_row(line(event_time=str(event_time)), offset, partition, START + dt.timedelta(seconds=arrived))
 

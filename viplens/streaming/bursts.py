@@ -1,6 +1,6 @@
 """Live follow-up of unpaid orders: one alert for each burst of order-page visits.
 
-Visits and purchases may arrive in any order, so a user's bursts stay in the
+Visits and purchases may arrive in any order, so all users' bursts stay in the
 state, and each micro-batch reports what it changed: a burst that became an
 alert or grew, and one that was joined to another or paid for.
 """
@@ -23,7 +23,15 @@ from viplens.sources.tables import read_table
 from viplens.streaming.jobs import AVAILABLE_NOW, columns, finish, job_folder, log_stream, parsed_stream, start
 
 BURST_SCHEMA = columns(uid="string", burst_start="long", burst_end="long", visits="long")
-BURST_STATE = "starts array<long>, ends array<long>, visits array<long>, paid array<long>"
+BURST_STATE = "uids array<string>, starts array<long>, ends array<long>, visits array<long>, paid array<long>"
+
+# Users share so many rows of the state. Each row that a micro-batch touches
+# costs some milliseconds, and many users in it little more than one.
+STATE_ROWS = 1 << 16
+
+# The users of a row lie one after another on one time line: each has 2**40
+# seconds, more than lie between any two valid event times.
+USER_BITS = 40
 
 
 def counted_seconds(batches):
@@ -35,39 +43,50 @@ def counted_seconds(batches):
 
 def with_visits(bursts: tuple, times: np.ndarray, counts: np.ndarray, gap: int) -> tuple:
     """Bursts (starts, ends, visits) with further visits; those at most `gap` apart are one burst."""
-    starts, ends, visits = (np.append(old, new) for old, new in zip(bursts, (times, times, counts), strict=True))
-    if not len(starts):
+    if not len(times):
         return bursts
+    starts, ends, visits = (np.concatenate(both) for both in zip(bursts, (times, times, counts), strict=True))
     order = np.argsort(starts, kind="stable")
     starts, ends, visits = starts[order], np.maximum.accumulate(ends[order]), visits[order]
-    first = np.flatnonzero(np.append(True, starts[1:] - ends[:-1] > gap))
+    first = np.concatenate(([0], np.flatnonzero(starts[1:] - ends[:-1] > gap) + 1))
     return starts[first], np.maximum.reduceat(ends, first), np.add.reduceat(visits, first)
 
 
 def unpaid(bursts: tuple, paid: np.ndarray, threshold: int, wait: int) -> dict:
     """The bursts to alert on, by start: long enough, and no purchase from their start to `wait` after their end."""
-    starts, ends, visits = bursts
-    next_paid = np.append(paid, np.iinfo(np.int64).max)[np.searchsorted(paid, starts)]
-    alert = (visits >= threshold) & (next_paid > ends + wait)
-    return {int(s): (int(e), int(n)) for s, e, n in zip(starts[alert], ends[alert], visits[alert], strict=True)}
+    enough = np.flatnonzero(bursts[2] >= threshold)
+    if not len(enough):
+        return {}
+    starts, ends, visits = (side[enough] for side in bursts)
+    if len(paid):
+        alert = np.searchsorted(paid, starts) == np.searchsorted(paid, ends + wait, "right")
+        starts, ends, visits = starts[alert], ends[alert], visits[alert]
+    return dict(zip(starts.tolist(), zip(ends.tolist(), visits.tolist(), strict=True), strict=True))
 
 
 def burst_changes(threshold: int, gap: int, wait: int):
-    """The state function: alerts that are new or changed, and withdrawn ones with no visits."""
+    """The state function for a group of users: alerts that are new or changed, and withdrawn ones with no visits."""
+    names, second = BURST_SCHEMA.fieldNames(), (1 << USER_BITS) - 1
 
     def follow(key, frames, state):
-        held = state.get if state.exists else ([], [], [], [])
+        uids, *held = state.get if state.exists else ([], [], [], [], [])
         *bursts, paid = (np.array(side, np.int64) for side in held)
+        number = {uid: i for i, uid in enumerate(uids)}
         before = unpaid(bursts, paid, threshold, wait)
         for frame in frames:
-            visits = frame[~frame["paid"]]
-            bursts = with_visits(bursts, visits["event_time"].to_numpy(), visits["n"].to_numpy(), gap)
-            paid = np.union1d(paid, frame.loc[frame["paid"], "event_time"].to_numpy())
-        state.update((*(side.tolist() for side in bursts), paid.tolist()))
+            users = np.array([number.setdefault(uid, len(number)) for uid in frame["uid"]], np.int64)
+            times = (users << USER_BITS) + frame["event_time"].to_numpy()
+            counts, bought = frame["n"].to_numpy(), frame["paid"].to_numpy()
+            bursts = with_visits(bursts, times[~bought], counts[~bought], gap)
+            if bought.any():
+                paid = np.union1d(paid, times[bought])
+        uids = list(number)
+        state.update((uids, *(side.tolist() for side in bursts), paid.tolist()))
         now = unpaid(bursts, paid, threshold, wait)
-        changed = [(key[0], s, *now[s]) for s in now if before.get(s) != now[s]]
-        changed += [(key[0], s, s, 0) for s in before if s not in now]
-        yield pd.DataFrame(changed, columns=BURST_SCHEMA.fieldNames())
+        changed = [(s, *now[s]) for s in now if before.get(s) != now[s]] + [(s, s, 0) for s in before if s not in now]
+        if changed:
+            rows = [(uids[s >> USER_BITS], s & second, e & second, n) for s, e, n in changed]
+            yield pd.DataFrame(dict(zip(names, zip(*rows, strict=True), strict=True)))
 
     return follow
 
@@ -95,7 +114,8 @@ def start_unpaid_order_bursts(
     seconds = records.select("uid", "event_time", "paid").mapInArrow(
         counted_seconds, "uid string, event_time long, paid boolean, n long"
     )
-    changes = seconds.groupBy("uid").applyInPandasWithState(
+    seconds = seconds.withColumn("state_row", F.pmod(F.xxhash64("uid"), F.lit(STATE_ROWS)))
+    changes = seconds.groupBy("state_row").applyInPandasWithState(
         burst_changes(threshold, gap_s, wait_s), BURST_SCHEMA, BURST_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
