@@ -69,6 +69,7 @@ def test_partitions_read_apart_and_a_restart_change_nothing(spark, sf0001, tmp_p
             part = log.where(F.pmod(F.col("partition") * 3 + F.floor(F.col("offset") / 50), F.lit(4)) == 3 - piece)
             part.coalesce(1).write.parquet(str(tmp_path / f"landed/part{piece}"))
         final = stream_job(spark, sf0001, workdir=str(tmp_path / "w"), source=source(spark, str(tmp_path / "landed")))
+    log.unpersist()  # so that later tests read the table and not this copy
     got, want = compare(final, sf0001, sql)
     assert got == want and want
 
